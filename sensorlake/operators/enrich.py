@@ -44,7 +44,11 @@ def match_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     Tier 1: same normalised type.  Tier 2: normalised name contains the type or the
     reverse.  Tier 3: the device's first sensor.  Tier 0: the device has no sensor.
     """
-    lists = device_sensor_lists(sensors)
+    return match_sensors_with_lists(readings, device_sensor_lists(sensors))
+
+
+def match_sensors_with_lists(readings: DataFrame, lists: DataFrame) -> DataFrame:
+    """``match_sensors`` against precomputed ``device_sensor_lists``."""
     t = alnum_key(F.col("sensor_type"))
     arr = F.col("_sensors")
     tier1 = F.get(F.filter(arr, lambda s: s["ntype"] == t), 0)
@@ -66,7 +70,11 @@ def match_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def enrich_alerts(alerts: DataFrame, devices: DataFrame) -> DataFrame:
     """Adds the owner by exact device name; fills device_id only where null or empty."""
-    by_name = device_by_name(devices).withColumnRenamed("device_id", "_dev_id")
-    joined = alerts.join(by_name, "device_name", "inner")
+    return enrich_alerts_with(alerts, device_by_name(devices))
+
+
+def enrich_alerts_with(alerts: DataFrame, by_name: DataFrame) -> DataFrame:
+    """``enrich_alerts`` against a precomputed ``device_by_name`` table."""
+    joined = alerts.join(by_name.withColumnRenamed("device_id", "_dev_id"), "device_name", "inner")
     fill = F.when(F.col("device_id").isNull() | (F.col("device_id") == ""), F.col("_dev_id").cast("string"))
     return joined.withColumn("device_id", F.coalesce(fill, F.col("device_id"))).drop("_dev_id")
