@@ -370,6 +370,13 @@ def decode_alerts(alert_raw: DataFrame, distinct: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- quarantine
 
 
+def scoring_rejects(routed: DataFrame) -> DataFrame:
+    """Routed messages the lenient scoring decoder looks at, with ``reason`` set where it
+    skips one (null where the message is scored)."""
+    candidates = routed.where(F.col("to_scoring") | F.col("_obj").isNull())
+    return with_scoring(candidates).select(F.lit("scoring").alias("branch"), "seq", "reason", "payload")
+
+
 def branch_rejects(raw: DataFrame, alert_raw: DataFrame | None, known_names: DataFrame) -> DataFrame:
     """Every (source, seq, branch) a branch drops, with the first reason that applies.
 
@@ -401,9 +408,7 @@ def branch_rejects(raw: DataFrame, alert_raw: DataFrame | None, known_names: Dat
     storage = with_unknown(storage).select(F.lit("storage").alias("branch"), "seq", "reason", "payload")
     health = with_heartbeat(routed.where(F.col("to_health") | unroutable))
     health = with_unknown(health).select(F.lit("health").alias("branch"), "seq", "reason", "payload")
-    scoring = with_scoring(routed.where(F.col("to_scoring") | unroutable)).select(
-        F.lit("scoring").alias("branch"), "seq", "reason", "payload"
-    )
+    scoring = scoring_rejects(routed)
     parts = [
         df.where(F.col("reason").isNotNull()).select(F.lit("raw").alias("source"), "seq", "branch", "reason", "payload")
         for df in (storage, health, scoring)

@@ -76,11 +76,19 @@ ANOMALY_COLUMNS = ["seq", "user_id", "device_name", "sensor_type", "value", "thr
 
 
 def anomaly_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores the landed feed against models trained once from the stored series."""
+    """Scores the landed feed against models trained once from the stored series.
+
+    Alerts (with their JSON message) and the scoring branch's quarantine are written by
+    two checkpointed queries under the run folder; the alerts are returned.
+    """
     root = run_dir(spark, "anomaly_stream")
     models = stored_models(spark, folder)
-    alerts = T.anomaly_stream(T.stream_table(spark, folder, "raw_messages"), models, _t(spark, folder, "devices"))
-    T.run(T.write_batches(alerts.select(*ANOMALY_COLUMNS, "message_json"), f"{root}/alerts", f"{root}/checkpoint"))
+    raw = T.stream_table(spark, folder, "raw_messages")
+    alerts = T.anomaly_stream(raw, models, _t(spark, folder, "devices"))
+    alerts_q = T.write_batches(alerts.select(*ANOMALY_COLUMNS, "message_json"), f"{root}/alerts", f"{root}/checkpoint/alerts")
+    quarantine_q = T.write_batches(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/checkpoint/quarantine")
+    T.run(alerts_q)
+    T.run(quarantine_q)
     return T.read_batches(spark, f"{root}/alerts").select(*ANOMALY_COLUMNS)
 
 

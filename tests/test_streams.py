@@ -117,3 +117,42 @@ def test_alert_feed_stream_equals_batch(spark, sf0001):
     batch_alerts = E.enrich_alerts(D.decode_alerts(tables.load(spark, sf0001, "alert_messages")), devices)
     want = V.alert_feed(batch_alerts)
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+
+
+def _anomaly_run(spark, folder: str, models, landing: str | None = None):
+    root = tempfile.mkdtemp(prefix="anomaly-")
+    raw = T.stream_landed(spark, landing, max_files_per_trigger=1) if landing else T.stream_table(spark, folder, "raw_messages")
+    alerts = T.anomaly_stream(raw, models, tables.load(spark, folder, "devices"))
+    T.run(T.write_batches(alerts, f"{root}/alerts", f"{root}/ck/alerts"))
+    T.run(T.write_batches(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/ck/quarantine"))
+    return T.read_batches(spark, f"{root}/alerts").drop("batch"), T.read_batches(spark, f"{root}/quarantine").drop("batch")
+
+
+def test_anomaly_stream_equals_batch_alerts(spark, sf001):
+    """Stream alerts are the batch alerts of registered devices, one per seq, and the
+    quarantine is the scoring branch of the batch quarantine."""
+    from sensorlake.operators import anomaly as A
+    from sensorlake.plans.anomaly import stored_models
+
+    models = stored_models(spark, sf001)
+    root = tempfile.mkdtemp(prefix="anomaly-land-")
+    land(os.path.join(sf001, "raw_messages.parquet"), root, parts=3)
+    got, quarantine = _anomaly_run(spark, sf001, models, landing=root)
+    raw, devices = tables.load(spark, sf001, "raw_messages"), tables.load(spark, sf001, "devices")
+    batch = A.build_alerts(A.label_readings(D.decode_scoring_input(raw), models, ["device_name"]))
+    want = batch.join(E.device_by_name(devices).select("device_name", "user_id"), "device_name")
+    cols = ["seq", "user_id", "device_name", "sensor_type", "value", "threshold", "severity", "title", "message", "ts"]
+    assert got.count() == got.select("seq").distinct().count() > 0
+    assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
+    batch_rejects = D.rejected_messages(raw, None, devices).where(F.col("branch") == "scoring")
+    assert_same_rows(quarantine.select(*batch_rejects.columns).toPandas(), batch_rejects.toPandas())
+
+
+def test_anomaly_stream_without_models_gives_no_alerts(spark, sf001):
+    """A fleet with no ok model still runs every micro-batch and raises nothing."""
+    from sensorlake.plans.anomaly import stored_models
+
+    models = stored_models(spark, sf001).where(F.lit(False))
+    got, quarantine = _anomaly_run(spark, sf001, models)
+    assert got.count() == 0
+    assert quarantine.count() > 0
