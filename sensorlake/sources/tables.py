@@ -39,9 +39,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Event tables whose rows are parsed or aggregated per row; ``seq`` is their copy key.
+EVENT_TABLES = ("raw_messages", "alert_messages", "series")
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a folder of Parquet tables, read with its declared schema."""
-    return read_table(spark, table_path(folder, name), schemas.TABLES[name])
+    """The table ``name`` of a folder of Parquet tables, read with its declared schema.
+
+    Event tables are spread over the cluster when their files give fewer scan tasks than
+    it has cores (see :func:`spread`).
+    """
+    df = read_table(spark, table_path(folder, name), schemas.TABLES[name])
+    return spread(df, "seq") if name in EVENT_TABLES else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partitions ``df`` on ``key`` over the cluster's cores when its scan yields fewer
+    tasks than that, and returns it unchanged otherwise.
+
+    A Parquet file is split by row group, so a small table written as one row group is one
+    scan task however many cores wait; the per-row JSON work after it would then run on a
+    single core.  Large inputs already have many more splits than cores and keep their scan
+    partitioning (no extra shuffle).  Hashing on the copy key ``seq`` also satisfies the
+    distribution of a later de-duplication on ``seq``, so that step adds no shuffle.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan partitioning
+        return df
+    return df.repartition(cores, key) if parts < cores else df
 
 
 def read_registry(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
