@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import is_blank, key_text
 from sensorlake.operators.feed import DEFAULT_IP, DEFAULT_LOCATION, DEFAULT_STATUS, DEFAULT_TYPE
 from sensorlake.operators.health import WAITING, status_tone
+from sensorlake.session import checkpointed
 
 HISTORY_LENGTH = 12
 ALERT_FEED_LENGTH = 30
@@ -93,22 +94,30 @@ def sensor_state(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
     rows = resolved.where(F.col("user_id").isNotNull()).select(
         *keys, "seq", "pos", "label", "value_text", "value", "ts"
     ).distinct()
+    # One pass over the de-duplicated rows: each row plays the roles it has (0 latest,
+    # 1 numeric, 2 first arrival) and each (key, role) keeps its ``n`` top rows, newest
+    # first, or oldest first for role 2.  The ``_rn <= n`` limit runs per partition before
+    # the shuffle, so a hot sensor sends at most ``3 * n`` rows per partition, and the feed
+    # is parsed once.
+    role = F.explode(F.array_compact(F.array(
+        F.lit(0), F.when(F.col("value").isNotNull(), F.lit(1)), F.lit(2)
+    ))).alias("_role")
+    sign = F.when(F.col("_role") == 2, F.lit(-1)).otherwise(F.lit(1))
+    rank = Window.partitionBy(*keys, "_role").orderBy(F.desc(sign * F.col("seq")), F.desc(sign * F.col("pos")))
+    kept = rows.select("*", role).withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= n)
     order = F.struct("seq", "pos")
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct("label", "value_text", "ts"), order).alias("_last"),
-        F.min(order)["seq"].alias("first_seq"),
-    )
-    numeric = rows.where(F.col("value").isNotNull())
-    recent = numeric.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("seq"), F.desc("pos")))
-    ).where(F.col("_rn") <= n)
-    history = recent.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("seq", "pos", "value"))), lambda s: s["value"]).alias("history")
-    )
-    return latest.join(history, keys, "left").select(
-        *keys, "_last.label", "_last.value_text", "_last.ts",
-        F.coalesce("history", F.array().cast("array<double>")).alias("history"), "first_seq",
+
+    def in_role(r: int, c: Column) -> Column:
+        return F.when(F.col("_role") == r, c)
+
+    state = kept.groupBy(*keys).agg(
+        F.max_by(F.struct("label", "value_text", "ts"), in_role(0, order)).alias("_last"),
+        F.min(in_role(2, order))["seq"].alias("first_seq"),
+        F.transform(
+            F.array_sort(F.collect_list(in_role(1, F.struct("seq", "pos", "value")))), lambda s: s["value"]
+        ).alias("history"),
     )
+    return state.select(*keys, "_last.label", "_last.value_text", "_last.ts", "history", "first_seq")
 
 
 def scale_history(state: DataFrame) -> DataFrame:
@@ -138,6 +147,9 @@ def sensor_cards(devices: DataFrame, sensors: DataFrame, state: DataFrame) -> Da
         F.max_by(F.struct("label", "value_text", "ts", "history"), "alias_rank").alias("_s"),
         F.min(F.struct("alias_rank", "first_seq")).alias("_order"),
     ).select("device_id", "sensor_key", "_s.*", "_order")
+    # The merged state (one row per device and sensor key) feeds three lookups below;
+    # checkpointing it computes the feed once instead of once per lookup.
+    merged = checkpointed(merged)
 
     reg = sensors.select(
         "device_id", "sensor_id", "name", "sensor_type",
