@@ -245,38 +245,45 @@ def _lenient_value(v: Column) -> Column:
 
 
 def with_scoring(routed: DataFrame) -> DataFrame:
-    """Lenient reading for the anomaly model: camelCase, then PascalCase keys."""
+    """Lenient reading for the anomaly model: camelCase, then PascalCase keys.
+
+    Field lookups, then the converted value, time and name, are each evaluated once per
+    row (``materialise``) before the rules that refer to them several times.
+    """
     o = F.col("_obj")
 
     def get(name: str) -> Column:
         return J.pick(o, *J.camel_pascal(name))
 
-    val, dev, st, ts = get("value"), get("deviceName"), get("sensorType"), get("timestamp")
-    value = _lenient_value(val)
+    picked = _materialise_aliased(
+        routed,
+        get("value").alias("_f_value"), get("deviceName").alias("_f_device"), get("sensorType").alias("_f_type"),
+        get("timestamp").alias("_f_ts"), get("ipAddress").alias("_f_ip"), get("sensorId").alias("_f_sid"),
+        get("sensorName").alias("_f_sname"),
+    )
+    ts = F.col("_f_ts")
     ts_text = F.when(J.is_string(ts), J.text(ts))
     no_ts = ts.isNull() | (ts_text == "")
-    event_ts = F.when(no_ts, F.col("ingest_ts")).otherwise(J.iso_timestamp(ts_text))
-    st_text = J.text(st)
-    device_name = F.when(J.is_string(dev), J.text(dev))
+    dev = F.col("_f_device")
+    st_text = J.text(F.col("_f_type"))
+    converted = _materialise_aliased(
+        picked,
+        F.when(J.is_string(dev), J.text(dev)).alias("device_name"),
+        F.when(F.coalesce(st_text, F.lit("")) == "", F.lit("unknown")).otherwise(st_text).alias("sensor_type"),
+        _lenient_value(F.col("_f_value")).alias("value"),
+        F.when(no_ts, F.col("ingest_ts")).otherwise(J.iso_timestamp(ts_text)).alias("ts"),
+        J.text(F.col("_f_ip")).alias("ip_address"),
+        J.text(F.col("_f_sid")).alias("sensor_id"),
+        J.text(F.col("_f_sname")).alias("sensor_name"),
+    )
     reason = (
         _parse_reason(strict=False)
-        .when(~F.coalesce(J.is_finite(value), F.lit(False)), F.lit(BAD_FIELD))
-        .when(event_ts.isNull(), F.lit(BAD_FIELD))
-        .when(F.coalesce(device_name, F.lit("")) == "", F.lit(MISSING_DEVICE))
-    )
-    return _materialise_aliased(
-        routed,
-        device_name.alias("device_name"),
-        F.when(F.coalesce(st_text, F.lit("")) == "", F.lit("unknown")).otherwise(st_text).alias(
-            "sensor_type"
-        ),
-        value.alias("value"),
-        event_ts.alias("ts"),
-        J.text(get("ipAddress")).alias("ip_address"),
-        J.text(get("sensorId")).alias("sensor_id"),
-        J.text(get("sensorName")).alias("sensor_name"),
-        reason.alias("reason"),
+        .when(~F.coalesce(J.is_finite(F.col("value")), F.lit(False)), F.lit(BAD_FIELD))
+        .when(F.col("ts").isNull(), F.lit(BAD_FIELD))
+        .when(F.coalesce(F.col("device_name"), F.lit("")) == "", F.lit(MISSING_DEVICE))
     )
+    fields = [c for c in picked.columns if c.startswith("_f_")]
+    return _materialise_aliased(converted, reason.alias("reason")).drop(*fields)
 
 
 def _scoring_candidates(raw: DataFrame) -> DataFrame:
