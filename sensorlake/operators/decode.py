@@ -129,27 +129,37 @@ def _all(*conds: Column) -> Column:
 
 
 def with_reading(routed: DataFrame) -> DataFrame:
-    """Strict reading fields and the storage branch's decode reason."""
+    """Strict reading fields and the storage branch's decode reason.
+
+    The field lookups and the parsed time are evaluated once per row (``materialise``)
+    before the rules that refer to them several times.
+    """
     o = F.col("_lobj")
-    dev, st, ip, val, ts = (o[k] for k in ("devicename", "sensortype", "ipaddress", "value", "timestamp"))
+    keys = {"_f_device": "devicename", "_f_type": "sensortype", "_f_ip": "ipaddress", "_f_value": "value", "_f_ts": "timestamp"}
+    picked = _materialise_aliased(routed, *[o[k].alias(name) for name, k in keys.items()])
+    dev, st, ip, val, ts = (F.col(name) for name in keys)
+    parsed = _materialise_aliased(picked, F.when(J.is_string(ts), J.iso_timestamp(J.text(ts))).alias("_f_ts_parsed"))
+    ts_parsed = F.col("_f_ts_parsed")
     num = J.number(val)
     value_ok = val.isNull() | (J.is_number(val) & J.is_finite(num))
-    fields_ok = _all(_str_ok(dev), _str_ok(st), _str_ok(ip), value_ok, _ts_ok(ts))
+    ts_ok = J.is_absent_or_null(ts) | ts_parsed.isNotNull()
+    fields_ok = _all(_str_ok(dev), _str_ok(st), _str_ok(ip), value_ok, ts_ok)
     device_name = _opt_text(dev)
     reason = (
         _parse_reason(strict=True)
         .when(~fields_ok, F.lit(BAD_FIELD))
         .when(is_blank(device_name), F.lit(MISSING_DEVICE))
     )
-    return _materialise_aliased(
-        routed,
+    out = _materialise_aliased(
+        parsed,
         device_name.alias("device_name"),
         _opt_text(st).alias("sensor_type"),
         F.when(val.isNull(), F.lit(0.0)).otherwise(num).alias("value"),
-        _event_ts(ts).alias("ts"),
+        F.when(J.is_absent_or_null(ts), F.col("ingest_ts")).otherwise(ts_parsed).alias("ts"),
         _opt_text(ip).alias("ip_address"),
         reason.alias("reason"),
     )
+    return out.drop(*keys, "_f_ts_parsed")
 
 
 def _storage_candidates(raw: DataFrame) -> DataFrame:
