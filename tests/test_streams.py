@@ -156,3 +156,30 @@ def test_anomaly_stream_without_models_gives_no_alerts(spark, sf001):
     got, quarantine = _anomaly_run(spark, sf001, models)
     assert got.count() == 0
     assert quarantine.count() > 0
+
+
+def test_sensor_state_merge_paths_agree(monkeypatch):
+    """The pandas path for large key groups gives what the per-row loop gives, on random
+    frames with repeated arrivals and missing values."""
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(0)
+    for trial in range(100):
+        m = int(rng.integers(1, 1500))
+        val = rng.normal(size=m)
+        val[rng.random(m) < 0.3] = np.nan
+        pdf = pd.DataFrame({
+            "seq": rng.integers(0, 300, m), "pos": rng.integers(0, 3, m),
+            "label": [f"l{i}" for i in range(m)], "value_text": [f"t{i}" for i in range(m)],
+            "value": val, "ts": pd.to_datetime(rng.integers(0, 10**9, m), unit="s"),
+        })
+        start_last = None if trial % 2 else [150, 1, "x", "y", 5]
+        start_hist = {} if trial % 3 else {(int(a), 0): float(a) for a in rng.integers(0, 300, 20)}
+        outs = []
+        for vector_from in (10**9, 0):
+            monkeypatch.setattr(T, "VECTOR_FROM", vector_from)
+            hist = dict(start_hist)
+            last = T._merge_rows(pdf, 12, None if start_last is None else list(start_last), hist)
+            outs.append((last, sorted(hist.items())[-12:]))
+        assert outs[0] == outs[1]
