@@ -15,6 +15,9 @@ from sensorlake.session import run_dir
 from sensorlake.sources.snapshots import write_and_read
 from sensorlake.sources.tables import table_path
 
+#: Input handled at once in a Python worker; lists of words take many times their text's memory.
+SLICE_BYTES = 2 << 20
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -31,13 +34,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_and_read(df.sparkSession, df, run_dir(df.sparkSession, name))
 
 
-def map_columns(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str | T.StructType) -> DataFrame:
-    """Applies ``fn`` to each Arrow batch of ``df``; it returns the output columns by name."""
+def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in halves of halves, until each part is small or a single row."""
+    if batch.num_rows > 1 and batch.nbytes > most:
+        middle = batch.num_rows // 2
+        yield from slices(batch.slice(0, middle), most)
+        yield from slices(batch.slice(middle), most)
+    elif batch.num_rows:
+        yield batch
+
+
+def map_columns(
+    df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str | T.StructType, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Applies ``fn`` to slices of ``df`` of about ``slice_bytes``; it returns the output columns by name."""
     out_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in slices(whole, slice_bytes):
                 cols = fn(batch)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cols[f.name], type=f.type) for f in out_schema], schema=out_schema

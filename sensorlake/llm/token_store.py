@@ -12,10 +12,13 @@ Spark's committer: a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ PACKINGS = [
 COUNTS = np.array([1] + [c for c, _ in PACKINGS], dtype=np.int64)
 BLOCK = 4096
 END_ID = 2
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 STORE_SCHEMA = "doc_id bigint, n_tokens bigint, words binary, escapes binary, block_offsets array<int>"
 
 
@@ -42,19 +45,21 @@ def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     ids = ids.astype(np.uint64)
-    at = np.arange(n)
-    sizes = np.diff(ends, prepend=0)
-    room = np.repeat(ends, sizes) - at
+    room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
     selector = np.zeros(n, np.int8)
     step = np.ones(n, np.int64)
     for s in range(len(PACKINGS), 0, -1):  # from wide ids to narrow ones: the last that fits packs most
         count, width = PACKINGS[s - 1]
-        wide = np.flatnonzero(ids >> np.uint64(width)) if width else np.flatnonzero(ids)
-        if len(wide) == n and count > 1:
-            break  # narrower packings fit nowhere either
-        stops = np.append(wide, n)
-        clear = np.repeat(stops, np.diff(stops, prepend=-1))[:n] - at
-        fits = (clear >= count) & (room >= count)
+        fits = ids < np.uint64(1 << width)
+        reach = 1  # fits[i] tells whether the next ``reach`` ids are narrow enough
+        while reach < count:
+            more = min(reach, count - reach)
+            fits = fits[: len(fits) - more] & fits[more:]
+            reach += more
+        fits = np.flatnonzero(fits)
+        fits = fits[room[fits] >= count]
+        if not len(fits):
+            break  # then more and narrower ids fit nowhere either
         selector[fits], step[fits] = s, count
     starts, i, steps = [], 0, step.tolist()
     while i < n:
@@ -116,11 +121,13 @@ def decode(words: bytes, escapes: bytes = b"") -> np.ndarray:
 class WordTokenizer:
     """Token ids of many texts, each distinct word encoded once by the ``tokenizers`` library.
 
-    The tokenizer must treat white space as a border that leaves no token, as word-end BPE
-    vocabularies do; a text's ids are then those of its words in a row.
+    The tokenizer must ignore case, treat white space as a border that leaves no token, and split
+    punctuation from letters, as word-end BPE vocabularies do; a text's ids are then those of its
+    words in a row.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -129,25 +136,30 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.flat, self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _learn(self, words: list[str]) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
+        self.length = np.append(self.length, np.fromiter(map(len, ids), np.int64, len(ids)))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32))
+        self.start = np.cumsum(self.length) - self.length
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if len(self.slots) > WORDS_KEPT:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for words in split for w in words}.difference(self.slots))
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.length = np.append(self.length, np.fromiter(map(len, ids), np.int64, len(ids)))
-            self.flat = np.append(self.flat, np.array([i for x in ids for i in x], np.int64))
-            self.start = np.cumsum(self.length) - self.length
-        slots = np.array([s for words in split for s in map(self.slots.__getitem__, words)], np.int64)
+        # words without their case and the stops behind them: fewer forms, and the same tokens
+        plain = pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "))
+        split = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z])([.,])", r"\1 \2"), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn([w for w in words if w not in self.slots])
+        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         lengths = self.length[slots]
         ends = np.cumsum(lengths)
         flat = self.flat[np.repeat(self.start[slots] - (ends - lengths), lengths) + np.arange(ends[-1])]
-        last = np.cumsum([len(words) for words in split])
+        last = np.cumsum(pc.list_value_length(split).to_numpy())  # a text has one word at least, which may be empty
         return flat, np.diff(ends[last - 1], prepend=0)
 
 
@@ -164,7 +176,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store"
     def encode(batch: pa.RecordBatch) -> dict:
         if not tokenizer:
             tokenizer.append(WordTokenizer(shared.value))
-        flat, lengths = tokenizer[0]([t or "" for t in batch["text"].to_pylist()])
+        flat, lengths = tokenizer[0](batch["text"])
         ids = np.insert(flat, np.cumsum(lengths), END_ID)
         coded = encode_documents(ids, lengths + 1)
         return {
@@ -172,7 +184,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store"
             "escapes": [c[1] for c in coded], "block_offsets": [c[2] for c in coded],
         }
 
-    packed = map_columns(docs.select("doc_id", "text"), encode, STORE_SCHEMA)
+    packed = map_columns(docs.select("doc_id", "text"), encode, STORE_SCHEMA, slice_bytes=4 << 20)
     return in_order(packed, "doc_id", "words", name=name)
 
 
