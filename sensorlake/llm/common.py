@@ -77,20 +77,20 @@ def _arrow_schema(schema: str | T.StructType) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def in_order(df: DataFrame, *order: str, name: str) -> DataFrame:
-    """Stores ``df`` range-partitioned and sorted by ``order``, with each row's place.
-
-    Adds ``part`` (number of the range) and ``pos`` (place in it, from 0).  No row passes
-    through a single task: a range holds about an equal share of the rows, also where one
-    leading key is frequent, as long as the later ones tell its rows apart.
+def in_order(df: DataFrame, *order: str, within: list[str] | None = None) -> DataFrame:
+    """``df`` range-partitioned by ``order`` and sorted by it and ``within``, with each row's place.
+
+    Adds ``part`` (number of the range) and ``pos`` (place in it, from 0).  Store the result before
+    using it twice: places belong to one run.  No row passes through a single task: a range holds
+    about an equal share of the rows, also where one leading key is frequent, as long as the later
+    ones tell its rows apart.  Spark samples ``df`` for the borders first, so give it what is cheap
+    to compute, and keep wide columns out of ``order``.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.monotonically_increasing_id()
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    placed = ranged.withColumn("_place", place).withColumns(
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order, *(within or []))
+    return ranged.withColumn("_place", F.monotonically_increasing_id()).withColumns(
         {"part": F.shiftright("_place", 33).cast("int"), "pos": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))}
-    )
-    return stored(placed.drop("_place"), name)
+    ).drop("_place")
 
 
 def part_offsets(placed: DataFrame, amount: str = "count(1)") -> DataFrame:

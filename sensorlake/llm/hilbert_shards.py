@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import in_order, part_offsets, read_columns
+from sensorlake.llm.common import in_order, part_offsets, read_columns, stored
 
 N_SHARDS = 40
 BITS = 4
@@ -82,7 +82,7 @@ def assign_shards(
     """
     axes = {f"_axis{i}": c for i, c in enumerate(dims.values())}
     curve = hilbert_index(quantised(rows, axes, bits), list(axes), bits, "curve_index").drop(*axes)
-    placed = in_order(curve, "curve_index", *tie_breakers, name="hilbert_order")
+    placed = stored(in_order(curve, "curve_index", *tie_breakers), "hilbert_order")
     rank = F.col("before") + F.col("pos")
     # shard s takes the ranks from ceil(s * n / k) up to ceil((s + 1) * n / k)
     first = F.expr(f"(shard * overall + {n_shards - 1}) div {n_shards}")

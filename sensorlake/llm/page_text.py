@@ -11,14 +11,13 @@ markup: lines inside an element that can only be frame (``nav``, ``footer``, a `
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns
+from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns, stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S
@@ -187,8 +186,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_key", "html", F.lower(F.regexp_extract("url", r"^(?:\w+:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
     ).where("url is not null")
-    outlines = map_columns(parts, outline, "page_key bigint, host string, path string, hashes array<bigint>")
-    placed = in_order(outlines.dropDuplicates(["page_key"]), "host", "path", "page_key", name="page_order")
+    outlines = stored(
+        map_columns(parts, outline, "page_key bigint, host string, path string, hashes array<bigint>"), "page_outlines"
+    ).dropDuplicates(["page_key"])
+    placed = stored(in_order(outlines, "host", "path", "page_key"), "page_order")
     ranked = placed.join(part_offsets(placed), "part").withColumn("rank", F.col("before") + F.col("pos"))
     nearest = ranked.select(
         (F.col("rank") + 1).alias("rank"), F.col("host").alias("near_host"), F.col("hashes").alias("near_hashes")

@@ -12,6 +12,7 @@ Spark's committer: a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from itertools import chain
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns, tokenizer_file
+from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns, stored, tokenizer_file
 
 #: Ids per word and bits per id, for selectors 1 to 15; selector 0 is the escape.
 PACKINGS = [
@@ -33,7 +34,7 @@ COUNTS = np.array([1] + [c for c, _ in PACKINGS], dtype=np.int64)
 BLOCK = 4096
 END_ID = 2
 WORDS_KEPT = 1_000_000
-STORE_SCHEMA = "doc_id bigint, n_tokens bigint, words binary, escapes binary, block_offsets array<int>"
+STORE_SCHEMA = "doc_id bigint, n_tokens bigint, words binary, escapes binary, block_offsets array<int>, part int, pos bigint"
 
 
 def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,23 +100,30 @@ def encode_documents(ids: np.ndarray, lengths: np.ndarray) -> list[tuple[bytes,
     return out
 
 
-def decode(words: bytes, escapes: bytes = b"") -> np.ndarray:
-    """All ids of a run of words; any range that starts and ends at block offsets is such a run."""
-    w = np.frombuffer(words, "<u8")
+def decode_documents(words: list[bytes], escapes: list[bytes]) -> list[np.ndarray]:
+    """The ids of each run of words, all decoded together.
+
+    A run is a document, or any part of one from a block offset on, with its document's escapes.
+    """
+    w = np.frombuffer(b"".join(words), "<u8")
+    n_words = np.array([len(x) // 8 for x in words], np.int64)
     selector = (w >> np.uint64(60)).astype(np.int64)
     counts = COUNTS[selector]
-    first = np.cumsum(counts) - counts
+    after = np.cumsum(counts)
+    first = after - counts
     out = np.zeros(int(counts.sum()), np.uint64)
     payload = w & np.uint64((1 << 60) - 1)
     for s in np.unique(selector):
         rows = np.flatnonzero(selector == s)
         if s == 0:
-            out[first[rows]] = np.frombuffer(escapes, "<u8")[payload[rows].astype(np.int64)]
+            n_escapes = np.array([len(x) // 8 for x in escapes], np.int64)
+            base = np.repeat(np.cumsum(n_escapes) - n_escapes, n_words)[rows]
+            out[first[rows]] = np.frombuffer(b"".join(escapes), "<u8")[payload[rows].astype(np.int64) + base]
             continue
         count, width = PACKINGS[s - 1]
         for k in range(count if width else 0):
             out[first[rows] + k] = (payload[rows] >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
-    return out
+    return np.split(out, np.append(0, after)[np.cumsum(n_words)[:-1]])
 
 
 class WordTokenizer:
@@ -132,17 +140,32 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "</w>"
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.flat, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
-        self.length = np.append(self.length, np.fromiter(map(len, ids), np.int64, len(ids)))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32))
+        """Encodes new words.  Those of letters only go as one text, which costs half as much; the
+        tokens that end a word tell them apart again."""
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._encode([" ".join(letters)])])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(letters):  # a letter whose lower case isn't one
+            letters, others, ids, ends = [], words, ids[:0], ends[:0]
+        each = self._encode(others)
+        self.slots.update(zip(chain(letters, others), range(len(self.slots), len(self.slots) + len(words))))
+        self.length = np.concatenate([self.length, np.diff(ends, prepend=0), np.fromiter(map(len, each), np.int64, len(each))])
+        self.flat = np.concatenate([self.flat, ids, *each])
         self.start = np.cumsum(self.length) - self.length
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +191,6 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store"
 
     A null or empty text has the end id alone.  Repeated rows are stored as often as they
     occur; a null ``doc_id`` comes first.  Columns other than these two are not read.
-    Texts are coded where they are read, so only packed ids are shuffled into order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a fixed vocabulary, a few MB
     tokenizer: list[WordTokenizer] = []
@@ -182,17 +204,19 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store"
         return {
             "doc_id": batch["doc_id"], "n_tokens": lengths + 1, "words": [c[0] for c in coded],
             "escapes": [c[1] for c in coded], "block_offsets": [c[2] for c in coded],
+            "part": batch["part"], "pos": batch["pos"],
         }
 
-    packed = map_columns(docs.select("doc_id", "text"), encode, STORE_SCHEMA, slice_bytes=4 << 20)
-    return in_order(packed, "doc_id", "words", name=name)
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    ordered = in_order(rows, "doc_id", within=["text_hash"]).select("doc_id", "text", "part", "pos")
+    return stored(map_columns(ordered, encode, STORE_SCHEMA, slice_bytes=4 << 20), name)
 
 
 def token_digests(store: DataFrame) -> DataFrame:
     """Decodes a stored table: per document its place among all ids, length and CRC-32."""
 
     def digest(batch: pa.RecordBatch) -> dict:
-        ids = [decode(w, e) for w, e in zip(batch["words"].to_pylist(), batch["escapes"].to_pylist())]
+        ids = decode_documents(batch["words"].to_pylist(), batch["escapes"].to_pylist())
         return {
             "doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids],
             "ids_crc32": [zlib.crc32(x.astype("<u4").tobytes()) for x in ids],

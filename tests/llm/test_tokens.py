@@ -20,11 +20,14 @@ def test_packed_ids_decode_to_themselves():
         *(rng.integers(0, 2 ** int(rng.integers(1, 63)), int(rng.integers(1, 9000)), dtype=np.uint64) for _ in range(30)),
     ]
     lengths = np.array([len(d) for d in docs])
-    for ids, (words, escapes, offsets) in zip(docs, token_store.encode_documents(np.concatenate(docs), lengths)):
-        assert np.array_equal(token_store.decode(words, escapes), ids)
+    coded = token_store.encode_documents(np.concatenate(docs), lengths)
+    together = token_store.decode_documents([c[0] for c in coded], [c[1] for c in coded])
+    assert all(map(np.array_equal, together, docs))
+    for ids, (words, escapes, offsets) in zip(docs, coded):
+        assert np.array_equal(token_store.decode_documents([words], [escapes])[0], ids)
         assert len(offsets) == -(-len(ids) // token_store.BLOCK)
         for k, at in enumerate(offsets):  # any block can be read alone
-            block = token_store.decode(words[8 * at :], escapes)[: token_store.BLOCK]
+            block = token_store.decode_documents([words[8 * at :]], [escapes])[0][: token_store.BLOCK]
             assert np.array_equal(block, ids[k * token_store.BLOCK :][: len(block)])
 
 
