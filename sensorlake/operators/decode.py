@@ -316,7 +316,7 @@ ALERT_COLUMNS = [
 
 def normalise_severity(s: Column) -> Column:
     """critical/error/high -> critical; info/low -> info; anything else -> warning."""
-    k = F.lower(F.trim(s))
+    k = F.lower(key_text(s))
     return (
         F.when(k.isin("critical", "error", "high"), F.lit("critical"))
         .when(k.isin("info", "low"), F.lit("info"))
@@ -399,7 +399,7 @@ def branch_rejects(raw: DataFrame, alert_raw: DataFrame | None, known_names: Dat
 
     ``known_names`` holds the registered ``device_name`` values (one row per name).
     A message that cannot be routed (not JSON, not an object) counts for every raw branch.
-    A non-text messageType routes nowhere but is refused by the strict storage decoder.
+    A non-text messageType routes nowhere, so no branch drops it.
     """
     names = known_names.select(F.col("device_name").alias("_known")).distinct()
 
@@ -414,15 +414,7 @@ def branch_rejects(raw: DataFrame, alert_raw: DataFrame | None, known_names: Dat
 
     routed = with_route(parse_feed(raw))
     unroutable = F.col("_obj").isNull()
-    storage_rows = routed.where(
-        F.col("to_storage") | unroutable | (F.col("_obj").isNotNull() & F.col("message_type").isNull())
-    )
-    storage = with_reading(storage_rows).withColumn(
-        "reason",
-        F.when(F.col("message_type").isNull() & F.col("_obj").isNotNull() & F.col("reason").isNull(), F.lit(BAD_FIELD))
-        .otherwise(F.col("reason")),
-    )
-    storage = with_unknown(storage).select(F.lit("storage").alias("branch"), "seq", "reason", "payload")
+    storage = with_unknown(with_reading(routed.where(F.col("to_storage") | unroutable))).select(F.lit("storage").alias("branch"), "seq", "reason", "payload")
     health = with_heartbeat(routed.where(F.col("to_health") | unroutable))
     health = with_unknown(health).select(F.lit("health").alias("branch"), "seq", "reason", "payload")
     scoring = scoring_rejects(routed)

@@ -44,7 +44,7 @@ def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Decodes landed messages, stores readings of registered devices, quarantines the rest."""
     raw, devices = _t(spark, folder, "raw_messages"), _t(spark, folder, "devices")
     root = run_dir(spark, "ingest_telemetry")
-    S.write_series(series_points(raw, devices), f"{root}/series")
+    S.append_series(series_points(raw, devices), f"{root}/series")
     rejects = D.rejected_messages(raw, None, devices).where(F.col("branch") == "storage")
     write_quarantine(rejects, f"{root}/quarantine")
     return S.read_series(spark, f"{root}/series").select(*INGEST_COLUMNS)
@@ -52,7 +52,7 @@ def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_series(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'compact_series')}/series"
-    S.write_series(S.compact_series(_t(spark, folder, "series")), path)
+    S.replace_series(S.compact_series(_t(spark, folder, "series")), path)
     return S.read_series(spark, path).select(*S.SERIES_COLUMNS)
 
 

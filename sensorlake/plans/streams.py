@@ -47,7 +47,7 @@ def latest_health_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved_stream(spark: SparkSession, folder: str) -> DataFrame:
-    raw = T.distinct_arrivals(T.stream_table(spark, folder, "raw_messages"))
+    raw = T.stream_table(spark, folder, "raw_messages")
     feed = FD.flatten_readings(D.with_route(D.parse_feed(raw)))
     aliases = V.device_aliases(_t(spark, folder, "devices"), _t(spark, folder, "sensors"))
     winners = T.static(
@@ -85,11 +85,15 @@ def anomaly_stream(spark: SparkSession, folder: str) -> DataFrame:
     models = stored_models(spark, folder)
     raw = T.stream_table(spark, folder, "raw_messages")
     alerts = T.anomaly_stream(raw, models, _t(spark, folder, "devices"))
-    alerts_q = T.write_batches(alerts.select(*ANOMALY_COLUMNS, "message_json"), f"{root}/alerts", f"{root}/checkpoint/alerts")
-    quarantine_q = T.write_batches(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/checkpoint/quarantine")
+    alerts_q = T.write_new(
+        alerts.select(*ANOMALY_COLUMNS, "message_json", "arrival_date"), f"{root}/alerts", f"{root}/checkpoint/alerts", *T.ALERT_KEYS
+    )
+    quarantine_q = T.write_new(
+        T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/checkpoint/quarantine", *T.QUARANTINE_KEYS
+    )
     T.run(alerts_q)
     T.run(quarantine_q)
-    return T.read_batches(spark, f"{root}/alerts").select(*ANOMALY_COLUMNS)
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts").select(*ANOMALY_COLUMNS)
 
 
 # ---------------------------------------------------------------- silence

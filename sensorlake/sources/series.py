@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.sources.sinks import append_new
 
 POINT_KEY = ["user_id", "device_name", "sensor_type", "ts"]
 SERIES_COLUMNS = ["user_id", "device_name", "sensor_type", "ts", "value", "event_date", "seq"]
@@ -71,18 +72,16 @@ def compact_series(series: DataFrame) -> DataFrame:
     return last_writes(series).withColumn("event_date", F.to_date("ts")).select(*SERIES_COLUMNS)
 
 
-def write_series(points: DataFrame, path: str, overwrite_partitions: bool = True) -> None:
-    """Writes points partitioned by ``event_date``.
+def append_series(points: DataFrame, path: str) -> None:
+    """Adds points to the stored series; those stored already (by ``seq``) are left out, so any
+    number of landings may hold points of one date, and repeating a landing changes nothing."""
+    append_new(points.select(*SERIES_COLUMNS), path, ["event_date", "seq"], ["event_date"])
 
-    With ``overwrite_partitions`` only the dates present in ``points`` are replaced, so
-    re-running a job over the same input leaves the table unchanged.
-    """
+
+def replace_series(points: DataFrame, path: str) -> None:
+    """Rewrites the dates that occur in ``points``, which must hold all that should stay of them."""
     writer = points.select(*SERIES_COLUMNS).write.partitionBy("event_date")
-    if overwrite_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:

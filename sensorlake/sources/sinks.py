@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpointed
+
 
 def write_owner_feed(rows: DataFrame, path: str, mode: str = "append") -> None:
     rows.sortWithinPartitions("user_id", "ts").write.mode(mode).parquet(path)
@@ -43,5 +45,21 @@ def append_messages(messages: DataFrame, path: str) -> None:
     messages.select("message_json").write.mode("append").text(path)
 
 
-def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
-    rejects.write.mode(mode).partitionBy("source", "branch").parquet(path)
+def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
+    """Appends the rows whose ``keys`` the table at ``path`` lacks, each key once.
+
+    Landing the same input again, or re-running a micro-batch, therefore changes nothing, however
+    late it comes.  Only the partitions that ``rows`` touch are searched, so ``keys`` should hold the
+    columns of ``partition_by``.  One writer at a time.  Read the table with its schema: it may be
+    empty.
+    """
+    rows = checkpointed(rows.dropDuplicates(keys))
+    rows.limit(0).write.mode("append").partitionBy(*partition_by).parquet(path)  # the first write starts the table
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys)
+    touched = table.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
+    rows.join(touched, keys, "left_anti").select(*rows.columns).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Adds dropped messages to the quarantine table, each once per branch."""
+    append_new(rejects, path, ["source", "branch", "seq"], ["source", "branch"])

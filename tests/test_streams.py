@@ -43,12 +43,17 @@ def staged(sf0001):
     hidden, landing = os.path.join(root, "later"), os.path.join(root, "landing")
     os.makedirs(hidden), os.makedirs(landing)
     files = land(os.path.join(sf0001, "raw_messages.parquet"), hidden)
-    for f in files[: PARTS // 2]:
-        shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
+    files = [*files[1:], files[0]]  # the oldest messages land last
+
+    def put(some, at):
+        for k, f in enumerate(some):
+            shutil.copyfile(f, path := os.path.join(landing, os.path.basename(f)))
+            os.utime(path, (at + k, at + k))
+
+    put(files[: PARTS // 2], 1_700_000_000)
 
     def release():
-        for f in files[PARTS // 2:]:
-            shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
+        put(files[PARTS // 2:], 1_700_001_000)
 
     return root, landing, release
 
@@ -77,6 +82,21 @@ def test_ingest_stream_equals_batch_after_restart(spark, sf0001, staged):
     assert got.select("seq").distinct().count() == got.count()
 
 
+def test_a_second_landing_adds_points_and_a_repeated_one_nothing(spark, sf0001, tmp_path):
+    from sensorlake.sources import series as S
+    from sensorlake.sources.sinks import write_quarantine
+
+    raw, devices = tables.load(spark, sf0001, "raw_messages"), tables.load(spark, sf0001, "devices")
+    points = series_points(raw, devices)
+    rejects = D.rejected_messages(raw, None, devices)
+    for part in (0, 1, 0, 1):
+        S.append_series(points.where(F.col("seq") % 2 == part), str(tmp_path / "series"))
+        write_quarantine(rejects.where(F.col("seq") % 2 == part), str(tmp_path / "rejects"))
+    got = S.read_series(spark, str(tmp_path / "series"))
+    assert_same_rows(got.select(*points.columns).toPandas(), points.toPandas())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")).select(*rejects.columns).toPandas(), rejects.toPandas())
+
+
 def test_state_streams_equal_batch_after_restart(spark, sf0001, staged):
     root, landing, release = staged
     devices, sensors = tables.load(spark, sf0001, "devices"), tables.load(spark, sf0001, "sensors")
@@ -84,7 +104,7 @@ def test_state_streams_equal_batch_after_restart(spark, sf0001, staged):
     def start():
         raw = T.stream_landed(spark, landing, max_files_per_trigger=1)
         health = T.write_batches(T.health_stream(raw, devices), f"{root}/health", f"{root}/ck-h", output_mode="update")
-        arrivals = T.distinct_arrivals(T.stream_landed(spark, landing, max_files_per_trigger=1))
+        arrivals = T.stream_landed(spark, landing, max_files_per_trigger=1)
         feed = FD.flatten_readings(D.with_route(D.parse_feed(arrivals)))
         resolved = V.resolve_devices(feed, devices, sensors)
         state = T.write_batches(T.sensor_state_stream(resolved), f"{root}/state", f"{root}/ck-s", output_mode="update")
@@ -107,7 +127,8 @@ def test_alert_feed_stream_equals_batch(spark, sf0001):
     root = tempfile.mkdtemp(prefix="alerts-")
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
-    land(os.path.join(sf0001, "alert_messages.parquet"), landing, parts=3)
+    for k, path in enumerate(reversed(land(os.path.join(sf0001, "alert_messages.parquet"), landing))):
+        os.utime(path, (1_700_000_000 + k,) * 2)  # the oldest file last
     devices = tables.load(spark, sf0001, "devices")
     alerts = T.owned_alert_stream(T.stream_landed(spark, landing, "alert_messages", max_files_per_trigger=1), devices)
     T.run(T.write_batches(T.alert_feed_stream(alerts), f"{root}/feed", f"{root}/ck", output_mode="update"))
@@ -123,9 +144,9 @@ def _anomaly_run(spark, folder: str, models, landing: str | None = None):
     root = tempfile.mkdtemp(prefix="anomaly-")
     raw = T.stream_landed(spark, landing, max_files_per_trigger=1) if landing else T.stream_table(spark, folder, "raw_messages")
     alerts = T.anomaly_stream(raw, models, tables.load(spark, folder, "devices"))
-    T.run(T.write_batches(alerts, f"{root}/alerts", f"{root}/ck/alerts"))
-    T.run(T.write_batches(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/ck/quarantine"))
-    return T.read_batches(spark, f"{root}/alerts").drop("batch"), T.read_batches(spark, f"{root}/quarantine").drop("batch")
+    T.run(T.write_new(alerts, f"{root}/alerts", f"{root}/ck/alerts", *T.ALERT_KEYS))
+    T.run(T.write_new(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/ck/quarantine", *T.QUARANTINE_KEYS))
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts"), spark.read.parquet(f"{root}/quarantine")
 
 
 def test_anomaly_stream_equals_batch_alerts(spark, sf001):
