@@ -88,7 +88,7 @@ def sensor_state(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
     values of the last ``n`` numeric arrivals, oldest first.
 
     ``resolved`` is flattened feed rows with ``user_id``; rows without an owner are dropped.
-    ``first_seq`` (first arrival) is kept for card ordering.
+    ``first_arrival`` (its seq and pos) is kept for card ordering.
     """
     keys = ["user_id", "device_key", "sensor_key"]
     rows = resolved.where(F.col("user_id").isNotNull()).select(
@@ -112,12 +112,12 @@ def sensor_state(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
 
     state = kept.groupBy(*keys).agg(
         F.max_by(F.struct("label", "value_text", "ts"), in_role(0, order)).alias("_last"),
-        F.min(in_role(2, order))["seq"].alias("first_seq"),
+        F.min(in_role(2, order)).alias("first_arrival"),
         F.transform(
             F.array_sort(F.collect_list(in_role(1, F.struct("seq", "pos", "value")))), lambda s: s["value"]
         ).alias("history"),
     )
-    return state.select(*keys, "_last.label", "_last.value_text", "_last.ts", "history", "first_seq")
+    return state.select(*keys, "_last.label", "_last.value_text", "_last.ts", "history", "first_arrival")
 
 
 def scale_history(state: DataFrame) -> DataFrame:
@@ -141,11 +141,11 @@ def sensor_cards(devices: DataFrame, sensors: DataFrame, state: DataFrame) -> Da
     # Merge the device's state under its id, name and IP: the later alias wins per key, and
     # merge order is the first alias holding the key, then first arrival.
     st = state.join(aliases, (state["user_id"] == aliases["user_id"]) & (state["device_key"] == aliases["alias"])).select(
-        "device_id", "sensor_key", "alias_rank", "label", "value_text", "ts", "history", "first_seq"
+        "device_id", "sensor_key", "alias_rank", "label", "value_text", "ts", "history", "first_arrival"
     )
     merged = st.groupBy("device_id", "sensor_key").agg(
         F.max_by(F.struct("label", "value_text", "ts", "history"), "alias_rank").alias("_s"),
-        F.min(F.struct("alias_rank", "first_seq")).alias("_order"),
+        F.min(F.struct("alias_rank", "first_arrival")).alias("_order"),
     ).select("device_id", "sensor_key", "_s.*", "_order")
     # The merged state (one row per device and sensor key) feeds three lookups below;
     # checkpointing it computes the feed once instead of once per lookup.
@@ -165,8 +165,9 @@ def sensor_cards(devices: DataFrame, sensors: DataFrame, state: DataFrame) -> Da
         F.min_by(F.struct("sensor_key", "label", "value_text", "ts", "history"), "_k").alias("_hit")
     )
     # Tier 2: the first state row (in merge order) whose label matches the name or type.
-    labelled = reg.join(merged.withColumn("_nlabel", key_text(F.col("label"))), "device_id").where(
-        (F.col("_nlabel") == key_text(F.col("name"))) | (F.col("_nlabel") == key_text(F.col("sensor_type")))
+    labels = F.explode(F.array_distinct(F.array(key_text(F.col("name")), key_text(F.col("sensor_type")))))
+    labelled = reg.select("device_id", "sensor_id", labels.alias("_nlabel")).join(
+        merged.withColumn("_nlabel", key_text(F.col("label"))), ["device_id", "_nlabel"]
     ).groupBy("device_id", "sensor_id").agg(
         F.min_by(F.struct("sensor_key", "label", "value_text", "ts", "history"), "_order").alias("_by_label")
     )
@@ -175,7 +176,7 @@ def sensor_cards(devices: DataFrame, sensors: DataFrame, state: DataFrame) -> Da
     registered = cards.select(
         "device_id",
         F.lit(0).alias("_group"),
-        F.col("sensor_id").cast("double").alias("_within"),
+        F.struct(F.col("sensor_id").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(0).cast("long").alias("c")).alias("_within"),
         F.col("sensor_id"),
         F.get(F.col("_keys"), 0).alias("card_key"),
         F.coalesce(
@@ -201,10 +202,16 @@ def sensor_cards(devices: DataFrame, sensors: DataFrame, state: DataFrame) -> Da
         .join(claimed_labels, (merged["device_id"] == claimed_labels["device_id"]) & (merged["label"] == claimed_labels["_label"]), "left_anti")
         .join(devices.select("device_id"), "device_id")
     )
+    # A live card also claims its label: of several readings with one label the first gets it.
+    same_label = Window.partitionBy("device_id", "label").orderBy("_order", "sensor_key")
+    live = live.withColumn("_nth", F.row_number().over(same_label)).where("_nth = 1 or label is null")
     live_cards = live.select(
         "device_id",
         F.lit(1).alias("_group"),
-        (F.col("_order")["alias_rank"] * F.lit(1e15) + F.col("_order")["first_seq"]).cast("double").alias("_within"),
+        F.struct(
+            F.col("_order")["alias_rank"].cast("long").alias("a"), F.col("_order")["first_arrival"]["seq"].cast("long").alias("b"),
+            F.col("_order")["first_arrival"]["pos"].cast("long").alias("c"),
+        ).alias("_within"),
         F.lit(None).cast("long").alias("sensor_id"),
         F.col("sensor_key").alias("card_key"),
         "label",

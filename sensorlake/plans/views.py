@@ -51,7 +51,7 @@ def _state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_state(spark: SparkSession, folder: str) -> DataFrame:
-    return _state(spark, folder).drop("first_seq")
+    return _state(spark, folder).drop("first_arrival")
 
 
 def scale_history(spark: SparkSession, folder: str) -> DataFrame:

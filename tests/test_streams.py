@@ -118,7 +118,7 @@ def test_state_streams_equal_batch_after_restart(spark, sf0001, staged):
         L.latest_health(beats).toPandas(),
     )
     feed = V.resolve_devices(FD.flatten_readings(D.with_route(D.parse_feed(raw))), devices, sensors)
-    want = V.sensor_state(feed).drop("first_seq")
+    want = V.sensor_state(feed).drop("first_arrival")
     got = T.read_final_state(spark, f"{root}/state", ["user_id", "device_key", "sensor_key"])
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
 
