@@ -2,8 +2,8 @@
 
 Pages of a site share their frame (menus, notices, adverts, footers).  Each page is compared
 with the page before it in the order of host and path; the text lines of both are aligned by
-their longest common subsequence, and the shared lines are deleted.  Two checks follow from the
-markup: lines inside an element that can only be frame (``nav``, ``footer``, a ``class`` of
+their longest common subsequence, and the shared lines are deleted.  Copies of a page say nothing
+about its frame: pages of a host with the same text take one place in that order.  Two checks follow from the markup: lines inside an element that can only be frame (``nav``, ``footer``, a ``class`` of
 "ad" and so on) go even where the neighbour has other ones, and lines inside the page's
 ``article`` stay even where the neighbour quotes them.
 """
@@ -149,15 +149,6 @@ def shared_lines(a: list[int], b: list[int]) -> list[int]:
     return out[::-1]
 
 
-def frame_of(own: list[int], neighbour: list[int] | None) -> list[int]:
-    """Lines to delete.  A neighbour that shares over half of many lines is a copy of the page and
-    says nothing about its frame."""
-    if not own or not neighbour:
-        return []
-    shared = shared_lines(own, neighbour)
-    return [] if len(own) > 20 and 2 * len(shared) > len(own) else shared
-
-
 def line_hash(text: str) -> int:
     import xxhash
 
@@ -176,9 +167,12 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def outline(batch: pa.RecordBatch) -> dict:
         lines = [text_lines(h or "") for h in batch["html"].to_pylist()]
+        around = [[(t, standing) for t, standing in page if standing != MAIN] for page in lines]
         return {
             "page_key": batch["page_key"], "host": batch["host"], "path": batch["path"],
-            "hashes": [[line_hash(t) for t, standing in page if standing != MAIN] for page in lines],
+            "content": [line_hash("\n".join(f"{s} {t}" for t, s in page if s != CLOSED)) for page in lines],
+            "hashes": [[line_hash(t) for t, _ in page] for page in around],
+            "open": [[i for i, (_, standing) in enumerate(page) if standing == OPEN] for page in around],
         }
 
     source = pages.select("page_id", "url", "html").withColumn("page_key", key)
@@ -186,23 +180,33 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_key", "html", F.lower(F.regexp_extract("url", r"^(?:\w+:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
     ).where("url is not null")
-    outlines = stored(
-        map_columns(parts, outline, "page_key bigint, host string, path string, hashes array<bigint>"), "page_outlines"
-    ).dropDuplicates(["page_key"])
-    placed = stored(in_order(outlines, "host", "path", "page_key"), "page_order")
+    outlines = stored(map_columns(
+        parts, outline,
+        "page_key bigint, host string, path string, content bigint, hashes array<bigint>, open array<int>",
+    ), "page_outlines")
+    texts = outlines.groupBy("host", "content").agg(F.min(F.struct("path", "page_key", "open", "hashes")).alias("first"))
+    placed = stored(in_order(texts.select("host", "content", "first.*"), "host", "path", "page_key"), "page_order")
     ranked = placed.join(part_offsets(placed), "part").withColumn("rank", F.col("before") + F.col("pos"))
     nearest = ranked.select(
         (F.col("rank") + 1).alias("rank"), F.col("host").alias("near_host"), F.col("hashes").alias("near_hashes")
     )
-    pairs = ranked.select("rank", "page_key", "host", "hashes").join(nearest, "rank").where("host = near_host")
+    pairs = ranked.where(F.size("open") > 0).join(nearest, "rank").where("host = near_host")
 
     def differ(batch: pa.RecordBatch) -> dict:
-        both = zip(batch["hashes"].to_pylist(), batch["near_hashes"].to_pylist())
-        return {"page_key": batch["page_key"], "shared": [frame_of(a, b) for a, b in both]}
+        pages = zip(*(batch[c].to_pylist() for c in ("open", "hashes", "near_hashes")))
+        return {
+            "host": batch["host"], "content": batch["content"],
+            "shared": [shared_lines([own[i] for i in places], near) for places, own, near in pages],
+        }
 
     frames = map_columns(
-        pairs.select("page_key", "hashes", "near_hashes"), differ, "page_key bigint, shared array<int>"
+        pairs.select("host", "content", "open", "hashes", "near_hashes"), differ,
+        "host string, content bigint, shared array<int>",
     ).where(F.size("shared") > 0)
+    frames = (
+        outlines.select("page_key", "host", "content").join(frames, ["host", "content"])
+        .select("page_key", "shared").dropDuplicates(["page_key"])
+    )
 
     def extract(batch: pa.RecordBatch) -> dict:
         texts = []
@@ -211,7 +215,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             for text, standing in text_lines(html or ""):
                 if standing == MAIN or standing == OPEN and place not in drop:
                     kept.append(text)
-                place += standing != MAIN
+                place += standing == OPEN
             texts.append(" ".join(kept))
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
