@@ -1,9 +1,11 @@
 """Main text of web pages: page differencing against the nearest URL of the same host.
 
 Pages of a site share their frame (menus, notices, adverts, footers).  Each page is compared
-with the page before it in the order of host and path; the text lines of both are aligned by
-their longest common subsequence, and the shared lines are deleted.  Copies of a page say nothing
-about its frame: pages of a host with the same text take one place in that order.  Two checks follow from the markup: lines inside an element that can only be frame (``nav``, ``footer``, a ``class`` of
+with the page before or after it in the order of host and path, whichever has more of its path
+in common; the text lines of both are aligned by their longest common subsequence, and the shared
+lines are deleted.  Copies of a page say nothing about its frame: pages of a host with the same text
+take one place in that order, and another version of the same path is only compared where the host
+has no other page beside it.  Two checks follow from the markup: lines inside an element that can only be frame (``nav``, ``footer``, a ``class`` of
 "ad" and so on) go even where the neighbour has other ones, and lines inside the page's
 ``article`` stay even where the neighbour quotes them.
 """
@@ -14,7 +16,7 @@ import re
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns, stored
@@ -155,6 +157,12 @@ def line_hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
 
 
+def common_path(a: str, b: str) -> Column:
+    """Place of the first part in which two paths differ; 0 for the same path, whatever its ending."""
+    parts = [F.split(F.regexp_replace(c, r"(?:\.\w+|/)$", ""), "/") for c in (a, b)]
+    return F.array_position(F.zip_with(*parts, lambda x, y: x.eqNullSafe(y)), False)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row of ``pages(page_id, url, html)``.
 
@@ -187,10 +195,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     texts = outlines.groupBy("host", "content").agg(F.min(F.struct("path", "page_key", "open", "hashes")).alias("first"))
     placed = stored(in_order(texts.select("host", "content", "first.*"), "host", "path", "page_key"), "page_order")
     ranked = placed.join(part_offsets(placed), "part").withColumn("rank", F.col("before") + F.col("pos"))
-    nearest = ranked.select(
-        (F.col("rank") + 1).alias("rank"), F.col("host").alias("near_host"), F.col("hashes").alias("near_hashes")
+    places = ranked.select("rank", "host", "path")
+    beside = places.select(
+        F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank"),
+        F.col("rank").alias("near"), F.col("host").alias("near_host"), F.col("path").alias("near_path"),
+    )
+    nearest = places.join(beside, "rank").where("host = near_host").groupBy("rank").agg(
+        F.max(F.struct(common_path("path", "near_path").alias("common"), "near"))["near"].alias("near")
+    )
+    pairs = (
+        ranked.where(F.size("open") > 0).select("rank", "host", "content", "open", "hashes").join(nearest, "rank")
+        .join(ranked.select(F.col("rank").alias("near"), F.col("hashes").alias("near_hashes")), "near")
     )
-    pairs = ranked.where(F.size("open") > 0).join(nearest, "rank").where("host = near_host")
 
     def differ(batch: pa.RecordBatch) -> dict:
         pages = zip(*(batch[c].to_pylist() for c in ("open", "hashes", "near_hashes")))
