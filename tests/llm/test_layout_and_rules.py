@@ -85,6 +85,14 @@ def test_lines_of_many_sites_go_except_where_they_came_first(spark):
         assert set(got[doc_id]) == {(want, len(lines) - len(kept), "a clash")}
 
 
+def test_short_lines_go_where_very_many_sites_share_them(spark):
+    rows = [(i, f"All rights reserved.\n\nown {i}" + "\nThe." * (i < 11), f"site{i}") for i in range(12)]
+    got = site_lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        i: text if i == 0 else text.removeprefix("All rights reserved.\n") for i, text, _ in rows
+    }
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     rows = [(f"line{n}", f"site{s}", s) for n in (180, 199, 200, 201, 230) for s in range(n)]
     lines = spark.createDataFrame(rows, "line string, site string, doc_id bigint").withColumn("line_hash", F.xxhash64("line"))
