@@ -17,6 +17,8 @@ MIN_SITES = 3
 #: Lines of fewer words meet by chance, so they count as shared from ``SHORT_FACTOR`` times as many sites on.
 MIN_WORDS = 5
 SHORT_FACTOR = 4
+#: Lines of more words don't meet by chance, so two sites are enough.
+LONG_WORDS = 50
 SKETCH_BITS = 10
 
 
@@ -50,7 +52,7 @@ def remove_shared_lines(
 
     Adds ``removed_lines``.  Lines compare without outer white space; those of fewer than
     ``min_words`` words need ``SHORT_FACTOR`` times as many sites, since short lines meet by
-    chance.  A document with the lowest
+    chance, and those of more than ``LONG_WORDS`` words need two sites only.  A document with the lowest
     ``doc_id`` among those that have a line keeps it.  A null text stays null, and a text whose
     lines all go becomes empty.  Repeated rows are treated alike; other columns are kept.
     """
@@ -61,7 +63,9 @@ def remove_shared_lines(
         "_row_key", "doc_id", F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line")
     ).withColumn("line", F.btrim("line", F.lit(" \t\r\f\x0b")))
     n_words = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
-    least = F.when(n_words < min_words, SHORT_FACTOR * min_sites).otherwise(min_sites)
+    least = (
+        F.when(n_words < min_words, SHORT_FACTOR * min_sites).when(n_words > LONG_WORDS, min(2, min_sites)).otherwise(min_sites)
+    )
     lines = stored(each.where("line <> ''").select(
         "_row_key", "doc_id", "site", "place", F.xxhash64("line").alias("line_hash"), least.alias("min_sites")
     ), "lines")
@@ -81,6 +85,6 @@ def remove_shared_lines(
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that at least three sources share."""
+    """Every document without the lines that several sources share: three, more for short lines, two for long ones."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text", "source")
     return remove_shared_lines(docs).select("doc_id", "text", "removed_lines")

@@ -93,6 +93,13 @@ def test_short_lines_go_where_very_many_sites_share_them(spark):
     }
 
 
+def test_long_passages_go_from_two_sites_on(spark):
+    long, shorter = (" ".join(f"word{i}" for i in range(n)) for n in (51, 50))
+    rows = [(i, f"own {i}\n{long}\n{shorter}", f"site{i}") for i in range(2)] + [(2, "twice " + long, "site0"), (3, "twice " + long, "site0")]
+    got = site_lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: text for i, text, _ in rows} | {1: f"own 1\n{shorter}"}
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     rows = [(f"line{n}", f"site{s}", s) for n in (180, 199, 200, 201, 230) for s in range(n)]
     lines = spark.createDataFrame(rows, "line string, site string, doc_id bigint").withColumn("line_hash", F.xxhash64("line"))
