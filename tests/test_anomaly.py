@@ -114,3 +114,16 @@ def test_model_does_not_depend_on_partitioning(spark):
     many = A.train_models(hist.repartition(7, "ts"), ["device_name"], trees=30)
     cols = ["device_name", "status", "score_threshold", "anomaly_lo", "anomaly_hi", "breaks"]
     assert sorted(one.select(*cols).collect()) == sorted(many.select(*cols).collect())
+
+
+def test_threshold_is_the_percentile_over_all_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(FR, "PART_ROWS", 7000)
+    rng = np.random.default_rng(3)
+    values = {"large": rng.normal(20, 3, 30_000).round(3), "small": rng.normal(5, 1, 90)}
+    rows = [(k, float(v), i) for k, vs in values.items() for i, v in enumerate(vs)]
+    train = spark.createDataFrame(rows, "device_name string, value double, ts bigint")
+    models = FR.fit_forest(train, ["device_name"], ["ts"], trees=20).collect()
+    assert {m.device_name for m in models} == set(values)
+    for m in models:
+        scores = FR.step_lookup(np.array(m.breaks), np.array(m.scores), values[m.device_name])
+        assert m.score_threshold == pytest.approx(np.percentile(scores, 99), rel=1e-12)
