@@ -58,6 +58,8 @@ def _resolved_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "sensor_state_stream")
+    too_deep = FD.flatten_overflow(D.with_route(D.parse_feed(T.stream_table(spark, folder, "raw_messages"))))
+    T.run(T.write_new(too_deep, f"{root}/quarantine", f"{root}/quarantine_checkpoint", *T.QUARANTINE_KEYS))
     stream = T.sensor_state_stream(_resolved_stream(spark, folder))
     T.run(T.write_batches(stream, f"{root}/state", f"{root}/checkpoint", output_mode="update"))
     return T.read_final_state(spark, f"{root}/state", ["user_id", "device_key", "sensor_key"])

@@ -15,7 +15,7 @@ from sensorlake.operators import views as V
 from sensorlake.plans.telemetry import scored_heartbeats
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
-from sensorlake.sources.sinks import write_owner_feed
+from sensorlake.sources.sinks import write_owner_feed, write_quarantine
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,13 +29,19 @@ def _routed(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- feed rows
 
 
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's readings; messages with arrays too deep to flatten go to the quarantine table."""
+    routed = _routed(spark, folder)
+    write_quarantine(FD.flatten_overflow(routed), f"{run_dir(spark, 'flatten_readings')}/quarantine")
+    return FD.flatten_readings(routed)
+
+
 def flatten_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return FD.flatten_readings(_routed(spark, folder)).distinct()
+    return _feed(spark, folder).distinct()
 
 
 def resolved_feed(spark: SparkSession, folder: str) -> DataFrame:
-    feed = FD.flatten_readings(_routed(spark, folder))
-    return V.resolve_devices(feed, _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
+    return V.resolve_devices(_feed(spark, folder), _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
 
 
 def resolve_devices(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sensorlake.operators import registry as R
@@ -129,3 +131,31 @@ def test_sessions_match_brute_force(spark):
     for bucket in ("1 hour", "1 day", "1 minute"):
         got = {tuple(r) for r in SS.feed_sessions(df, ["user_id"], "10 seconds", bucket).collect()}
         assert got == expect, bucket
+
+
+def test_every_feed_message_is_flattened_or_quarantined(spark, sf0001, tmp_path, monkeypatch):
+    from sensorlake.plans import streams, views
+
+    # made-up payloads: a plain reading, three levels of arrays, four levels, and both at once
+    payloads = ['{"value": 1}', "[[[2]]]", "[[[[3]]]]", "[4, [[[5]]]]"]
+    raw = pq.read_table(f"{sf0001}/raw_messages.parquet").slice(0, len(payloads))
+    for name, values in (("seq", range(len(payloads))), ("payload", payloads)):
+        at = raw.schema.get_field_index(name)
+        raw = raw.set_column(at, raw.schema.field(at), pa.array(values, raw.schema.field(at).type))
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    pq.write_table(raw, tables / "raw_messages.parquet")
+    for name in ("devices", "sensors"):
+        pq.write_table(pq.read_table(f"{sf0001}/{name}.parquet"), tables / f"{name}.parquet")
+
+    def run_dir(_, name: str) -> str:
+        return f"{tmp_path}/{name}"
+
+    monkeypatch.setattr(views, "run_dir", run_dir)
+    monkeypatch.setattr(streams, "run_dir", run_dir)
+    flat = {r.seq for r in views.flatten_readings(spark, str(tables)).collect()}
+    streams.sensor_state_stream(spark, str(tables))
+    assert flat == {0, 1, 3}
+    for job in ("flatten_readings", "sensor_state_stream"):
+        rejects = spark.read.parquet(f"{tmp_path}/{job}/quarantine").collect()
+        assert {(r.seq, r.reason, r.payload) for r in rejects} == {(i, "too_deep", payloads[i]) for i in (2, 3)}
