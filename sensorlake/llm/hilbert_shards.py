@@ -16,9 +16,12 @@ N_SHARDS = 40
 BITS = 4
 
 
-def text_rank(c: Column) -> Column:
-    """A number that orders strings as their first seven bytes do."""
-    return F.conv(F.hex(F.substring(F.rpad(F.coalesce(c, F.lit("")).cast("binary"), 7, b"\x00"), 1, 7)), 16, 10).cast("long")
+def with_text_rank(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Adds ``out``: the place of the whole text of ``column`` among its distinct values; null counts as empty."""
+    value = F.coalesce(F.col(column), F.lit(""))
+    placed = stored(in_order(df.select(value.alias("_value")).distinct(), "_value"), "text_order")
+    ranks = placed.join(part_offsets(placed), "part").select("_value", (F.col("before") + F.col("pos")).alias(out))
+    return df.withColumn("_value", value).join(ranks, "_value").drop("_value")
 
 
 def quantised(df: DataFrame, dims: dict[str, Column], bits: int) -> DataFrame:
@@ -100,8 +103,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = read_columns(spark, folder, "documents", "doc_id", "text", "lang", "source").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        text_rank(F.col("source")).alias("source_rank"), text_rank(F.col("lang")).alias("lang_rank"),
+        "source", "lang",
     )
+    for name in ("source", "lang"):
+        rows = with_text_rank(rows, name, f"{name}_rank").drop(name)
     dims = {"source": F.col("source_rank"), "lang": F.col("lang_rank"), "size": F.col("size")}
     return assign_shards(rows, dims, ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",

@@ -27,7 +27,8 @@ def test_shards_have_equal_counts_and_gapless_slots(spark):
         F.col("id").alias("doc_id"), F.when(F.col("id") % 5 > 0, 7).otherwise(F.col("id")).alias("size"),
         F.when(F.col("id") % 7 > 0, F.lit("web")).alias("site"),
     )
-    dims = {"size": F.col("size"), "site": hilbert_shards.text_rank(F.col("site"))}
+    rows = hilbert_shards.with_text_rank(rows, "site", "site_rank")
+    dims = {"size": F.col("size"), "site": F.col("site_rank")}
     got = hilbert_shards.assign_shards(rows, dims, ["doc_id"], n_shards=10).collect()
     slots = defaultdict(list)
     for r in got:
@@ -85,6 +86,13 @@ def test_lines_of_many_sites_go_except_where_they_came_first(spark):
         assert set(got[doc_id]) == {(want, len(lines) - len(kept), "a clash")}
 
 
+def test_texts_with_a_common_start_get_their_own_ranks(spark):
+    sources = ["https://www.b.example", None, "https://www.a.example", "https://www.b.example", "https://www.a.example/x"]
+    rows = spark.createDataFrame(list(enumerate(sources)), "doc_id bigint, source string")
+    got = {r.doc_id: r.rank for r in hilbert_shards.with_text_rank(rows, "source", "rank").collect()}
+    assert got == {0: 3, 1: 0, 2: 1, 3: 3, 4: 2}
+
+
 def test_short_lines_go_where_very_many_sites_share_them(spark):
     rows = [(i, f"All rights reserved.\n\nown {i}" + "\nThe." * (i < 11), f"site{i}") for i in range(12)]
     got = site_lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
