@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import jsonv as J
 from sensorlake.functions.text import is_blank, key_text
+from sensorlake.functions.times import utc_date
 
 MALFORMED = "malformed_json"
 NOT_OBJECT = "not_object"
@@ -384,56 +385,78 @@ def decode_alerts(alert_raw: DataFrame, distinct: bool = True) -> DataFrame:
     return _distinct(rows.select(*ALERT_COLUMNS, "ingest_ts"), distinct)
 
 
-# ---------------------------------------------------------------- quarantine
-
+# ---------------------------------------------------------------- every branch in one pass
 
-def scoring_rejects(routed: DataFrame) -> DataFrame:
-    """Routed messages the lenient scoring decoder looks at, with ``reason`` set where it
-    skips one (null where the message is scored)."""
-    candidates = routed.where(F.col("to_scoring") | F.col("_obj").isNull())
-    return with_scoring(candidates).select(F.lit("scoring").alias("branch"), "seq", "reason", "payload")
+#: Per branch: what reads a message's fields, and the column that routes messages to it.
+BRANCHES = {
+    "storage": (with_reading, "to_storage"),
+    "health": (with_heartbeat, "to_health"),
+    "scoring": (with_scoring, "to_scoring"),
+}
 
 
-def branch_rejects(raw: DataFrame, alert_raw: DataFrame | None, known_names: DataFrame) -> DataFrame:
-    """Every (source, seq, branch) a branch drops, with the first reason that applies.
+def read_branches(raw: DataFrame, *branches: str) -> DataFrame:
+    """Every message once and parsed once, with a struct for each of ``branches``.
 
-    ``known_names`` holds the registered ``device_name`` values (one row per name).
-    A message that cannot be routed (not JSON, not an object) counts for every raw branch.
-    A non-text messageType routes nowhere, so no branch drops it.
+    The struct holds the fields that the branch reads and the ``reason`` why it drops the message,
+    or is null where the branch doesn't look at it.  A message that cannot be routed (not JSON, not an
+    object) counts for every branch; a non-text messageType routes nowhere.
     """
-    names = known_names.select(F.col("device_name").alias("_known")).distinct()
+    out = with_route(parse_feed(raw))
+    parsed = out.columns
+    for name in branches:
+        add_fields, route = BRANCHES[name]
+        read = add_fields(out)
+        fields = F.struct(*[c for c in read.columns if c not in out.columns])
+        out = read.select(*out.columns, F.when(F.col(route) | F.col("_obj").isNull(), fields).alias(name))
+    return out.drop(*[c for c in parsed if c not in raw.columns])
 
-    def with_unknown(df: DataFrame) -> DataFrame:
-        joined = df.join(names, df["device_name"] == names["_known"], "left")
-        return joined.withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("reason")).when(
-                F.col("_known").isNull(), F.lit(UNKNOWN_DEVICE)
-            ),
-        )
 
-    routed = with_route(parse_feed(raw))
-    unroutable = F.col("_obj").isNull()
-    storage = with_unknown(with_reading(routed.where(F.col("to_storage") | unroutable))).select(F.lit("storage").alias("branch"), "seq", "reason", "payload")
-    health = with_heartbeat(routed.where(F.col("to_health") | unroutable))
-    health = with_unknown(health).select(F.lit("health").alias("branch"), "seq", "reason", "payload")
-    scoring = scoring_rejects(routed)
-    parts = [
-        df.where(F.col("reason").isNotNull()).select(F.lit("raw").alias("source"), "seq", "branch", "reason", "payload")
-        for df in (storage, health, scoring)
+def kept(branch: str) -> Column:
+    """Whether a branch of :func:`read_branches` keeps the message, if its device is registered."""
+    reason = F.col(f"{branch}.reason")
+    return F.col(branch).isNotNull() & (reason.isNull() | (reason == MISSING_DEVICE))
+
+
+# ---------------------------------------------------------------- quarantine
+
+REJECT_COLUMNS = ["source", "seq", "branch", "reason", "payload"]
+
+
+def branch_rejects(raw: DataFrame, known_names: DataFrame, branches: tuple[str, ...] = tuple(BRANCHES)) -> DataFrame:
+    """Every (seq, branch) that a branch drops, with the first reason that applies.
+
+    ``known_names`` holds the registered ``device_name`` values (one row per name); the scoring
+    branch takes unregistered devices too.  ``arrival_date`` is the UTC date of arrival.
+    """
+    looks = [
+        F.when(F.col(b).isNotNull(), F.struct(F.lit(b).alias("branch"), F.col(f"{b}.device_name").alias("device_name"), F.col(f"{b}.reason").alias("reason")))
+        for b in branches
     ]
-    if alert_raw is not None:
-        alerts = with_alert(parse_feed(alert_raw)).where(F.col("reason").isNotNull())
-        parts.append(
-            alerts.select(F.lit("alert").alias("source"), "seq", F.lit("alert").alias("branch"), "reason", "payload")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    seen = read_branches(raw, *branches).select("seq", "ingest_ts", "payload", F.inline(F.array_compact(F.array(*looks)))).where(
+        F.col("reason").isNotNull() | (F.col("branch") != "scoring")
+    )
+    names = known_names.select(F.col("device_name").alias("_known")).distinct()
+    unknown = F.col("_known").isNull()
+    joined = seen.join(names, seen["device_name"] == names["_known"], "left")
+    reason = F.coalesce(F.col("reason"), F.when(unknown, F.lit(UNKNOWN_DEVICE)))
+    return joined.select(
+        F.lit("raw").alias("source"), "seq", "branch", reason.alias("reason"), "payload", utc_date(F.col("ingest_ts")).alias("arrival_date")
+    ).where(F.col("reason").isNotNull())
+
+
+def alert_rejects(alert_raw: DataFrame) -> DataFrame:
+    """Alerts that cannot be decoded, as :func:`branch_rejects` gives them."""
+    return with_alert(parse_feed(alert_raw)).where(F.col("reason").isNotNull()).select(
+        F.lit("alert").alias("source"), "seq", F.lit("alert").alias("branch"), "reason", "payload",
+        utc_date(F.col("ingest_ts")).alias("arrival_date"),
+    )
 
 
-def rejected_messages(raw: DataFrame, alert_raw: DataFrame | None, devices: DataFrame) -> DataFrame:
-    """Quarantine table: one row per (source, seq, branch) that the branch drops."""
+def rejected_messages(
+    raw: DataFrame, alert_raw: DataFrame | None, devices: DataFrame, branches: tuple[str, ...] = tuple(BRANCHES)
+) -> DataFrame:
+    """Quarantine rows: one per (source, seq, branch) that the branch drops."""
     names = devices.where(F.col("device_name").isNotNull()).select("device_name")
-    return branch_rejects(raw, alert_raw, names).distinct()
+    rejects = branch_rejects(raw, names, branches)
+    return (rejects.unionByName(alert_rejects(alert_raw)) if alert_raw is not None else rejects).distinct()

@@ -5,62 +5,70 @@ same key (exactly ``gap`` apart stays in the session); it went silent at its las
 plus ``gap``.
 
 A plain window over each key would sort a hot owner's whole history in one task.  Instead
-readings are sessionised inside fixed time buckets per key, in parallel.  Sessions strictly
-inside a bucket are final.  Only the first and last session of each bucket can continue
-into a neighbouring bucket, so just those (two per key and bucket) are merged in a second,
-small pass.
+readings are sessionised inside fixed time buckets per key, in parallel (:func:`bucket_sessions`).
+Only the first and last session of each bucket can continue into a neighbouring bucket, so just
+those (two per key and bucket) are joined in a second, small pass (:func:`join_buckets`).
+
+Bucket sessions can be merged with later ones: a late reading lengthens a session, joins two or
+opens one of its own, whatever the order in which readings arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = "1 day"
 
 
-def _seconds(interval: str) -> int:
+def _micros(interval: str) -> int:
     amount, unit = interval.split()
     factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * factor)
+    return int(float(amount) * factor) * 1_000_000
 
 
-def _sessionise(df: DataFrame, part: list[str], gap_s: int) -> Column:
-    """Session number within ``part``: a running count of gaps longer than ``gap_s``."""
-    w = Window.partitionBy(*part).orderBy("_t")
-    prev = F.lag("_t").over(w)
-    new = F.when(prev.isNull() | (F.col("_t") - prev > gap_s * 1_000_000), 1).otherwise(0)
-    return F.sum(new).over(w.rowsBetween(Window.unboundedPreceding, 0))
+def _joined(pieces: DataFrame, within: list[str], gap: str) -> DataFrame:
+    """``pieces(within..., first, last, n)`` with those at most ``gap`` apart joined into one."""
+    by_start = Window.partitionBy(*within).orderBy("first", "last")
+    reach = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("first") - reach > _micros(gap)), 1).otherwise(0)
+    numbered = pieces.withColumn("_opens", opens).withColumn(
+        "_session", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(*within, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
+    ).drop("_session")
 
 
-def feed_sessions(readings: DataFrame, keys: list[str], gap: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """``(keys..., session_start, last_ts, n_readings, silent_at)`` per session."""
-    gap_s, bucket_s = _seconds(gap), _seconds(bucket)
-    rows = readings.select(*keys, "ts").withColumn("_t", F.unix_micros("ts")).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(bucket_s * 1_000_000))
+def reading_pieces(readings: DataFrame, keys: list[str], bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Each reading as a session of its own: ``(keys..., bucket, first, last, n)``, times in microseconds."""
+    t = F.unix_micros("ts")
+    return readings.select(
+        *keys, F.floor(t / F.lit(_micros(bucket))).alias("bucket"), t.alias("first"), t.alias("last"), F.lit(1).cast("long").alias("n")
     )
-    rows = rows.withColumn("_sid", _sessionise(rows, [*keys, "_b"], gap_s))
-    local = rows.groupBy(*keys, "_b", "_sid").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
-    edge_w = Window.partitionBy(*keys, "_b")
-    local = local.withColumn(
-        "_edge", (F.col("_sid") == F.min("_sid").over(edge_w)) | (F.col("_sid") == F.max("_sid").over(edge_w))
-    )
-    interior = local.where(~F.col("_edge")).select(*keys, "_start", "_last", "_n")
-    edges = local.where(F.col("_edge")).select(*keys, F.col("_start").alias("_t"), "_start", "_last", "_n")
-    w = Window.partitionBy(*keys).orderBy("_t")
-    reach = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(reach.isNull() | (F.col("_start") - reach > gap_s * 1_000_000), 1).otherwise(0)
-    edges = edges.withColumn("_g", F.sum(new).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = edges.groupBy(*keys, "_g").agg(
-        F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
-    ).drop("_g")
-    sessions = interior.unionByName(merged)
-    return sessions.select(
+
+
+def bucket_sessions(pieces: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """The sessions inside each bucket; readings and sessions of earlier calls can be mixed."""
+    return _joined(pieces, [*keys, "bucket"], gap)
+
+
+def join_buckets(sessions: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """``(keys..., session_start, last_ts, n_readings, silent_at)`` per session, across buckets."""
+    in_bucket = Window.partitionBy(*keys, "bucket")
+    at_edge = (F.col("first") == F.min("first").over(in_bucket)) | (F.col("first") == F.max("first").over(in_bucket))
+    marked = sessions.withColumn("_edge", at_edge)
+    columns = [*keys, "first", "last", "n"]
+    final = marked.where(~F.col("_edge")).select(*columns).unionByName(_joined(marked.where("_edge").select(*columns), keys, gap))
+    return final.select(
         *keys,
-        F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros("_last").alias("last_ts"),
-        F.col("_n").cast("long").alias("n_readings"),
-        F.timestamp_micros(F.col("_last") + F.lit(gap_s * 1_000_000)).alias("silent_at"),
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("last_ts"),
+        F.col("n").alias("n_readings"),
+        F.timestamp_micros(F.col("last") + F.lit(_micros(gap))).alias("silent_at"),
     )
+
+
+def feed_sessions(readings: DataFrame, keys: list[str], gap: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """The sessions of each key's readings and the moment each went silent."""
+    return join_buckets(bucket_sessions(reading_pieces(readings, keys, bucket), keys, gap), keys, gap)

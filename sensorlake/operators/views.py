@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.text import is_blank, key_text
 from sensorlake.operators.feed import DEFAULT_IP, DEFAULT_LOCATION, DEFAULT_STATUS, DEFAULT_TYPE
-from sensorlake.operators.health import WAITING, status_tone
+from sensorlake.operators.health import WAITING
 from sensorlake.session import checkpointed
 
 HISTORY_LENGTH = 12
@@ -83,41 +83,54 @@ def resolve_devices(feed: DataFrame, devices: DataFrame, sensors: DataFrame) ->
 # ---------------------------------------------------------------- sensor state
 
 
-def sensor_state(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
-    """Per (user_id, device_key, sensor_key): last label, value text and time, and the
-    values of the last ``n`` numeric arrivals, oldest first.
+SENSOR_KEYS = ["user_id", "device_key", "sensor_key"]
 
-    ``resolved`` is flattened feed rows with ``user_id``; rows without an owner are dropped.
-    ``first_arrival`` (its seq and pos) is kept for card ordering.
-    """
-    keys = ["user_id", "device_key", "sensor_key"]
+
+def _ranked_arrivals(resolved: DataFrame, n: int) -> DataFrame:
+    """The rows that decide each sensor's state, once per role they have.
+
+    ``_role`` is 0 for the newest rows, 1 for the newest numeric ones and 2 for the first.  Each
+    role keeps its ``n`` top rows; the limit runs per partition before the shuffle, so a hot sensor
+    sends at most ``3 * n`` rows per partition, and the feed is parsed once."""
     rows = resolved.where(F.col("user_id").isNotNull()).select(
-        *keys, "seq", "pos", "label", "value_text", "value", "ts"
+        *SENSOR_KEYS, "seq", "pos", "label", "value_text", "value", "ts"
     ).distinct()
-    # One pass over the de-duplicated rows: each row plays the roles it has (0 latest,
-    # 1 numeric, 2 first arrival) and each (key, role) keeps its ``n`` top rows, newest
-    # first, or oldest first for role 2.  The ``_rn <= n`` limit runs per partition before
-    # the shuffle, so a hot sensor sends at most ``3 * n`` rows per partition, and the feed
-    # is parsed once.
     role = F.explode(F.array_compact(F.array(
         F.lit(0), F.when(F.col("value").isNotNull(), F.lit(1)), F.lit(2)
     ))).alias("_role")
     sign = F.when(F.col("_role") == 2, F.lit(-1)).otherwise(F.lit(1))
-    rank = Window.partitionBy(*keys, "_role").orderBy(F.desc(sign * F.col("seq")), F.desc(sign * F.col("pos")))
-    kept = rows.select("*", role).withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= n)
+    rank = Window.partitionBy(*SENSOR_KEYS, "_role").orderBy(F.desc(sign * F.col("seq")), F.desc(sign * F.col("pos")))
+    return rows.select("*", role).withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= n)
+
+
+def sensor_state_rows(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
+    """The few rows of ``resolved`` that :func:`sensor_state` depends on.
+
+    Those of two sets of rows, put together, give those of both; so state can be kept piece by piece."""
+    return _ranked_arrivals(resolved, n).drop("_role", "_rn").distinct()
+
+
+def sensor_state(resolved: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
+    """Per (user_id, device_key, sensor_key): last label, value text and time, and the
+    values of the last ``n`` numeric arrivals, oldest first.
+
+    ``resolved`` is flattened feed rows with ``user_id``; rows without an owner are dropped.
+    ``first_arrival`` (its seq and pos) is kept for card ordering.
+    """
+    kept = _ranked_arrivals(resolved, n)
     order = F.struct("seq", "pos")
 
     def in_role(r: int, c: Column) -> Column:
         return F.when(F.col("_role") == r, c)
 
-    state = kept.groupBy(*keys).agg(
+    state = kept.groupBy(*SENSOR_KEYS).agg(
         F.max_by(F.struct("label", "value_text", "ts"), in_role(0, order)).alias("_last"),
         F.min(in_role(2, order)).alias("first_arrival"),
         F.transform(
             F.array_sort(F.collect_list(in_role(1, F.struct("seq", "pos", "value")))), lambda s: s["value"]
         ).alias("history"),
     )
-    return state.select(*keys, "_last.label", "_last.value_text", "_last.ts", "history", "first_arrival")
+    return state.select(*SENSOR_KEYS, "_last.label", "_last.value_text", "_last.ts", "history", "first_arrival")
 
 
 def scale_history(state: DataFrame) -> DataFrame:
@@ -252,19 +265,29 @@ def device_summary(cards: DataFrame, sensors: DataFrame) -> DataFrame:
 ALERT_FEED_FIELDS = ["device_name", "sensor_id", "title", "message", "severity", "value", "ts", "seq"]
 
 
-def alert_feed(alerts: DataFrame, k: int = ALERT_FEED_LENGTH) -> DataFrame:
-    """Per owner: de-duplicated alerts, the ``k`` newest by event time (later arrival first)."""
-    owned = alerts.where(F.col("user_id").isNotNull())
-    dedup_key = [
+def distinct_alerts(alerts: DataFrame) -> DataFrame:
+    """Each owner's alerts once, as they last arrived: repeats agree in device, sensor, texts and millisecond."""
+    key = [
         F.col("user_id"), F.col("device_name"), F.coalesce(F.col("sensor_id"), F.lit("")).alias("_sid"),
         F.col("title"), F.col("message"), F.unix_millis(F.col("ts")).alias("_ms"),
     ]
-    latest = owned.groupBy(*dedup_key).agg(
-        F.max_by(F.struct(*ALERT_FEED_FIELDS), F.col("seq")).alias("_a")
-    ).select("user_id", "_a.*")
-    ranked = latest.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("seq"))).cast("int")
-    ).where(F.col("rank") <= k)
+    last = F.max_by(F.struct(*ALERT_FEED_FIELDS), F.col("seq")).alias("_a")
+    return alerts.where(F.col("user_id").isNotNull()).groupBy(*key).agg(last).select("user_id", "_a.*")
+
+
+def alert_feed_rows(alerts: DataFrame, k: int = ALERT_FEED_LENGTH) -> DataFrame:
+    """The few alerts that :func:`alert_feed` depends on, also once later ones are added.
+
+    A repeat may move an alert within its millisecond but never out of it, so all alerts of the
+    ``k``-th one's millisecond stay."""
+    newest = Window.partitionBy("user_id").orderBy(F.desc(F.unix_millis("ts")))
+    return distinct_alerts(alerts).withColumn("_rank", F.rank().over(newest)).where(F.col("_rank") <= k).drop("_rank")
+
+
+def alert_feed(alerts: DataFrame, k: int = ALERT_FEED_LENGTH) -> DataFrame:
+    """Per owner: de-duplicated alerts, the ``k`` newest by event time (later arrival first)."""
+    newest = Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("seq"))
+    ranked = distinct_alerts(alerts).withColumn("rank", F.row_number().over(newest).cast("int")).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", *ALERT_FEED_FIELDS)
 
 
@@ -359,6 +382,3 @@ def current_ip(devices: DataFrame, sensors: DataFrame, events: DataFrame) -> Dat
         F.when(F.col("_e").isNotNull(), F.col("_e.source")).when(F.col("_ip").isNotNull(), F.lit("registry")).alias("source"),
     )
 
-
-def fleet_device_tones(devices: DataFrame) -> DataFrame:
-    return devices.select("device_id", "user_id", status_tone(F.col("device_status")).alias("tone"))

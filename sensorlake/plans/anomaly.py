@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import utc_date
 from sensorlake.operators import anomaly as A
 from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
@@ -36,7 +37,7 @@ def series_points(raw: DataFrame, devices: DataFrame, distinct: bool = True) ->
     """Strict readings of registered devices as owner-tagged series points."""
     readings = E.attach_device(D.decode_readings(raw, distinct=distinct), devices)
     return readings.select(
-        "seq", "user_id", "device_name", "sensor_type", "ts", "value", F.to_date("ts").alias("event_date")
+        "seq", "user_id", "device_name", "sensor_type", "ts", "value", utc_date(F.col("ts")).alias("event_date")
     )
 
 
@@ -45,8 +46,7 @@ def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     raw, devices = _t(spark, folder, "raw_messages"), _t(spark, folder, "devices")
     root = run_dir(spark, "ingest_telemetry")
     S.append_series(series_points(raw, devices), f"{root}/series")
-    rejects = D.rejected_messages(raw, None, devices).where(F.col("branch") == "storage")
-    write_quarantine(rejects, f"{root}/quarantine")
+    write_quarantine(D.rejected_messages(raw, None, devices, ("storage",)), f"{root}/quarantine")
     return S.read_series(spark, f"{root}/series").select(*INGEST_COLUMNS)
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
 from sensorlake.operators import feed as FD
+from sensorlake.operators import latest as L
 from sensorlake.operators import sessions as SS
 from sensorlake.operators import views as V
+from sensorlake.operators.live import LIVE_FEED_COLUMNS
 from sensorlake.plans.anomaly import INGEST_COLUMNS, stored_models
 from sensorlake.session import run_dir
 from sensorlake.sources import series as S
 from sensorlake.sources import tables
 from sensorlake.streaming import jobs as T
+from sensorlake.streaming import state as ST
 
 FEED_GAP = "10 seconds"
 FEED_BUCKET = "1 hour"
@@ -41,9 +44,9 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "latest_health_stream")
-    stream = T.health_stream(T.stream_table(spark, folder, "raw_messages"), _t(spark, folder, "devices"))
-    T.run(T.write_batches(stream, f"{root}/state", f"{root}/checkpoint", output_mode="update"))
-    return T.read_final_state(spark, f"{root}/state", ["device_id"])
+    beats = T.scored_beats(T.stream_table(spark, folder, "raw_messages"), _t(spark, folder, "devices"))
+    T.run(ST.keep_state(beats, f"{root}/state", f"{root}/checkpoint", L.latest_health))
+    return ST.read_state(spark, f"{root}/state", L.latest_health)
 
 
 def _resolved_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,19 +62,26 @@ def _resolved_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "sensor_state_stream")
     too_deep = FD.flatten_overflow(D.with_route(D.parse_feed(T.stream_table(spark, folder, "raw_messages"))))
-    T.run(T.write_new(too_deep, f"{root}/quarantine", f"{root}/quarantine_checkpoint", *T.QUARANTINE_KEYS))
-    stream = T.sensor_state_stream(_resolved_stream(spark, folder))
-    T.run(T.write_batches(stream, f"{root}/state", f"{root}/checkpoint", output_mode="update"))
-    return T.read_final_state(spark, f"{root}/state", ["user_id", "device_key", "sensor_key"])
+    T.run(T.write_rejects(too_deep, f"{root}/quarantine", f"{root}/quarantine_checkpoint"))
+    resolved = _resolved_stream(spark, folder)
+    T.run(ST.keep_state(resolved, f"{root}/state", f"{root}/checkpoint", V.sensor_state_rows))
+    return V.sensor_state(ST.read_state(spark, f"{root}/state", V.sensor_state_rows)).drop("first_arrival")
 
 
 def alert_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "alert_feed_stream")
-    alerts = T.owned_alert_stream(T.stream_table(spark, folder, "alert_messages"), _t(spark, folder, "devices"))
-    T.run(T.write_batches(T.alert_feed_stream(alerts), f"{root}/state", f"{root}/checkpoint", output_mode="update"))
-    updates = T.read_batches(spark, f"{root}/state")
-    last = updates.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return updates.join(last, ["user_id", "batch"], "left_semi").drop("batch")
+    alerts = T.owned_alerts(T.stream_table(spark, folder, "alert_messages"), _t(spark, folder, "devices"))
+    T.run(ST.keep_state(alerts, f"{root}/state", f"{root}/checkpoint", V.alert_feed_rows))
+    return V.alert_feed(ST.read_state(spark, f"{root}/state", V.alert_feed_rows))
+
+
+def live_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The owners' live feed, stored as messages arrive and read back."""
+    root = run_dir(spark, "live_feed_stream")
+    raw = T.stream_table(spark, folder, "raw_messages")
+    rows = T.live_rows(raw, _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
+    T.run(T.live_stream(rows, f"{root}/feed", f"{root}/checkpoint"))
+    return spark.read.schema(rows.schema).parquet(f"{root}/feed").select(*LIVE_FEED_COLUMNS)
 
 
 ANOMALY_COLUMNS = ["seq", "user_id", "device_name", "sensor_type", "value", "threshold", "severity", "title", "message", "ts"]
@@ -88,11 +98,9 @@ def anomaly_stream(spark: SparkSession, folder: str) -> DataFrame:
     raw = T.stream_table(spark, folder, "raw_messages")
     alerts = T.anomaly_stream(raw, models, _t(spark, folder, "devices"))
     alerts_q = T.write_new(
-        alerts.select(*ANOMALY_COLUMNS, "message_json", "arrival_date"), f"{root}/alerts", f"{root}/checkpoint/alerts", *T.ALERT_KEYS
-    )
-    quarantine_q = T.write_new(
-        T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/checkpoint/quarantine", *T.QUARANTINE_KEYS
+        alerts.select(*ANOMALY_COLUMNS, "message_json", "arrival_date"), f"{root}/alerts", f"{root}/checkpoint/alerts", T.ARRIVAL_KEYS, ["arrival_date"]
     )
+    quarantine_q = T.write_rejects(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/checkpoint/quarantine")
     T.run(alerts_q)
     T.run(quarantine_q)
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts").select(*ANOMALY_COLUMNS)
@@ -111,5 +119,19 @@ def feed_silence(spark: SparkSession, folder: str) -> DataFrame:
     return SS.feed_sessions(readings, ["user_id"], FEED_GAP, FEED_BUCKET)
 
 
+def sessions_so_far(rows: DataFrame) -> DataFrame:
+    """Bucket sessions of the owners' feeds, from new readings or from such sessions themselves."""
+    pieces = SS.reading_pieces(rows, ["user_id"], FEED_BUCKET) if "ts" in rows.columns else rows
+    return SS.bucket_sessions(pieces, ["user_id"], FEED_GAP)
+
+
+def feed_silence_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """When each owner's feed went silent, kept while messages arrive; late readings correct it."""
+    root = run_dir(spark, "feed_silence_stream")
+    readings = T.owned_reading_times(T.stream_table(spark, folder, "raw_messages"), _t(spark, folder, "devices"))
+    T.run(ST.keep_state(readings, f"{root}/state", f"{root}/checkpoint", sessions_so_far, once=T.ARRIVAL_KEYS))
+    return SS.join_buckets(ST.read_state(spark, f"{root}/state", sessions_so_far), ["user_id"], FEED_GAP)
+
+
 def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     return SS.feed_sessions(owned_readings(spark, folder), ["device_id"], DEVICE_GAP, DEVICE_BUCKET)

@@ -9,7 +9,9 @@ from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
 from sensorlake.operators import health as H
 from sensorlake.operators import latest as L
+from sensorlake.session import run_dir
 from sensorlake.sources import tables
+from sensorlake.sources.sinks import write_quarantine
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +45,13 @@ def decode_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return D.rejected_messages(
+    """Every message that a branch drops, stored as the quarantine table and read back."""
+    rejects = D.rejected_messages(
         _raw(spark, folder), tables.load(spark, folder, "alert_messages"), tables.load(spark, folder, "devices")
     )
+    path = f"{run_dir(spark, 'rejected_messages')}/quarantine"
+    write_quarantine(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path).select(*D.REJECT_COLUMNS)
 
 
 def score_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode as D
@@ -10,6 +10,7 @@ from sensorlake.operators import enrich as E
 from sensorlake.operators import feed as FD
 from sensorlake.operators import health as H
 from sensorlake.operators import latest as L
+from sensorlake.operators import live as LV
 from sensorlake.operators import registry as R
 from sensorlake.operators import views as V
 from sensorlake.plans.telemetry import scored_heartbeats
@@ -138,29 +139,8 @@ def current_ip(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live feed
 
-LIVE_FEED_COLUMNS = [
-    "seq", "kind", "user_id", "device_id", "device_name", "ts", "sensor_id", "match_tier", "value", "score", "state",
-]
-
-
-def live_feed_rows(raw: DataFrame, devices: DataFrame, sensors: DataFrame, distinct: bool = True) -> DataFrame:
-    """Enriched readings and scored heartbeats of registered devices as one feed."""
-    readings = E.match_sensors(E.attach_device(D.decode_readings(raw, distinct=distinct), devices), sensors)
-    beats = H.score_health(E.attach_device(D.decode_heartbeats(raw, distinct=distinct), devices))
-    r = readings.select(
-        "seq", F.lit("reading").alias("kind"), "user_id", "device_id", "device_name", "ts", "sensor_id",
-        "match_tier", "value", F.lit(None).cast("int").alias("score"), F.lit(None).cast("string").alias("state"),
-    )
-    h = beats.select(
-        "seq", F.lit("health").alias("kind"), "user_id", "device_id", "device_name", "ts",
-        F.lit(None).cast("long").alias("sensor_id"), F.lit(None).cast("int").alias("match_tier"),
-        F.lit(None).cast("double").alias("value"), "score", "state",
-    )
-    return r.unionByName(h)
-
-
 def live_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return live_feed_rows(_t(spark, folder, "raw_messages"), _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
+    return LV.live_feed(_t(spark, folder, "raw_messages"), _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
 
 
 def conform_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,15 +155,17 @@ def conform_health(spark: SparkSession, folder: str) -> DataFrame:
     return FD.conform_health(events)
 
 
+def _as_json(columns: list[str]) -> Column:
+    """The row's fields as a JSON object, nulls included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("payload_json")
+
+
 def owner_feed_rows(live: DataFrame, alerts: DataFrame) -> DataFrame:
     """Readings, health and alerts as ``(source, seq, user_id, kind, ts, payload_json)``."""
-    live_part = live.select(
-        F.lit("raw").alias("source"), "seq", "user_id", "kind", "ts",
-        F.to_json(F.struct(*[c for c in LIVE_FEED_COLUMNS if c not in ("seq", "kind")])).alias("payload_json"),
-    )
+    live_part = live.select(F.lit("raw").alias("source"), "seq", "user_id", "kind", "ts", _as_json(LV.LIVE_FEED_COLUMNS))
+    alerts = alerts.withColumn("kind", F.lit("alert"))
     alert_part = alerts.select(
-        F.lit("alert").alias("source"), "seq", "user_id", F.lit("alert").alias("kind"), "ts",
-        F.to_json(F.struct(*[c for c in D.ALERT_COLUMNS if c != "seq"])).alias("payload_json"),
+        F.lit("alert").alias("source"), "seq", "user_id", "kind", "ts", _as_json([*D.ALERT_COLUMNS, "user_id", "kind"])
     )
     return live_part.unionByName(alert_part)
 

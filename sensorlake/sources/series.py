@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.times import utc_date
 from sensorlake.sources.sinks import append_new
 
 POINT_KEY = ["user_id", "device_name", "sensor_type", "ts"]
@@ -69,13 +70,13 @@ def scan_history(
 
 def compact_series(series: DataFrame) -> DataFrame:
     """Each point once, with its last write; ``event_date`` recomputed from ``ts``."""
-    return last_writes(series).withColumn("event_date", F.to_date("ts")).select(*SERIES_COLUMNS)
+    return last_writes(series).withColumn("event_date", utc_date(F.col("ts"))).select(*SERIES_COLUMNS)
 
 
 def append_series(points: DataFrame, path: str) -> None:
     """Adds points to the stored series; those stored already (by ``seq``) are left out, so any
     number of landings may hold points of one date, and repeating a landing changes nothing."""
-    append_new(points.select(*SERIES_COLUMNS), path, ["event_date", "seq"], ["event_date"])
+    append_new(points.select(*SERIES_COLUMNS), path, ["event_date", "seq"], ["event_date"], order=["device_name", "ts", "seq"])
 
 
 def replace_series(points: DataFrame, path: str) -> None:

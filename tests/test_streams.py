@@ -15,10 +15,15 @@ from sensorlake.operators import enrich as E
 from sensorlake.operators import feed as FD
 from sensorlake.operators import health as H
 from sensorlake.operators import latest as L
+from sensorlake.operators import live as LV
+from sensorlake.operators import sessions as SS
 from sensorlake.operators import views as V
+from sensorlake.plans import anomaly, streams, telemetry, views
 from sensorlake.plans.anomaly import series_points
+from sensorlake.plans.streams import FEED_GAP, feed_silence, sessions_so_far
 from sensorlake.sources import tables
 from sensorlake.streaming import jobs as T
+from sensorlake.streaming import state as ST
 from tests.conftest import assert_same_rows
 
 PARTS = 4
@@ -97,30 +102,47 @@ def test_a_second_landing_adds_points_and_a_repeated_one_nothing(spark, sf0001,
     assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")).select(*rejects.columns).toPandas(), rejects.toPandas())
 
 
+def test_live_feed_stream_equals_batch_after_restart(spark, sf0001, staged):
+    root, landing, release = staged
+    devices, sensors = tables.load(spark, sf0001, "devices"), tables.load(spark, sf0001, "sensors")
+
+    def start():
+        raw = T.stream_landed(spark, landing, max_files_per_trigger=1)
+        return [T.live_stream(T.live_rows(raw, devices, sensors), f"{root}/feed", f"{root}/ck")]
+
+    run_twice(start, release)
+    got = spark.read.parquet(f"{root}/feed")
+    want = LV.live_feed(tables.load(spark, sf0001, "raw_messages"), devices, sensors)
+    assert got.count() == got.select("seq").distinct().count()
+    assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+
+
 def test_state_streams_equal_batch_after_restart(spark, sf0001, staged):
+    """Also with a snapshot after every second batch, so that reads and restarts start from one."""
     root, landing, release = staged
     devices, sensors = tables.load(spark, sf0001, "devices"), tables.load(spark, sf0001, "sensors")
 
+    def keep(rows, name, reduce, **options):
+        return ST.keep_state(rows, f"{root}/{name}", f"{root}/ck-{name}", reduce, snapshot_every=2, **options)
+
     def start():
         raw = T.stream_landed(spark, landing, max_files_per_trigger=1)
-        health = T.write_batches(T.health_stream(raw, devices), f"{root}/health", f"{root}/ck-h", output_mode="update")
-        arrivals = T.stream_landed(spark, landing, max_files_per_trigger=1)
-        feed = FD.flatten_readings(D.with_route(D.parse_feed(arrivals)))
-        resolved = V.resolve_devices(feed, devices, sensors)
-        state = T.write_batches(T.sensor_state_stream(resolved), f"{root}/state", f"{root}/ck-s", output_mode="update")
-        return [health, state]
+        feed = FD.flatten_readings(D.with_route(D.parse_feed(raw)))
+        return [
+            keep(T.scored_beats(raw, devices), "health", L.latest_health),
+            keep(V.resolve_devices(feed, devices, sensors), "sensors", V.sensor_state_rows),
+            keep(T.owned_reading_times(raw, devices), "silence", sessions_so_far, once=T.ARRIVAL_KEYS),
+        ]
 
     run_twice(start, release)
     raw = tables.load(spark, sf0001, "raw_messages")
     beats = H.score_health(E.attach_device(D.decode_heartbeats(raw, distinct=False), devices))
-    assert_same_rows(
-        T.read_final_state(spark, f"{root}/health", ["device_id"]).toPandas(),
-        L.latest_health(beats).toPandas(),
-    )
-    feed = V.resolve_devices(FD.flatten_readings(D.with_route(D.parse_feed(raw))), devices, sensors)
-    want = V.sensor_state(feed).drop("first_arrival")
-    got = T.read_final_state(spark, f"{root}/state", ["user_id", "device_key", "sensor_key"])
-    assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+    assert_same_rows(ST.read_state(spark, f"{root}/health", L.latest_health).toPandas(), L.latest_health(beats).toPandas())
+    resolved = V.resolve_devices(FD.flatten_readings(D.with_route(D.parse_feed(raw))), devices, sensors)
+    got = V.sensor_state(ST.read_state(spark, f"{root}/sensors", V.sensor_state_rows))
+    assert_same_rows(got.toPandas(), V.sensor_state(resolved).toPandas())
+    sessions = SS.join_buckets(ST.read_state(spark, f"{root}/silence", sessions_so_far), ["user_id"], FEED_GAP)
+    assert_same_rows(sessions.toPandas(), feed_silence(spark, sf0001).toPandas())
 
 
 def test_alert_feed_stream_equals_batch(spark, sf0001):
@@ -130,22 +152,67 @@ def test_alert_feed_stream_equals_batch(spark, sf0001):
     for k, path in enumerate(reversed(land(os.path.join(sf0001, "alert_messages.parquet"), landing))):
         os.utime(path, (1_700_000_000 + k,) * 2)  # the oldest file last
     devices = tables.load(spark, sf0001, "devices")
-    alerts = T.owned_alert_stream(T.stream_landed(spark, landing, "alert_messages", max_files_per_trigger=1), devices)
-    T.run(T.write_batches(T.alert_feed_stream(alerts), f"{root}/feed", f"{root}/ck", output_mode="update"))
-    updates = T.read_batches(spark, f"{root}/feed")
-    last = updates.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    got = updates.join(last, ["user_id", "batch"], "left_semi").drop("batch")
+    alerts = T.owned_alerts(T.stream_landed(spark, landing, "alert_messages", max_files_per_trigger=1), devices)
+    T.run(ST.keep_state(alerts, f"{root}/feed", f"{root}/ck", V.alert_feed_rows, snapshot_every=3))
+    got = V.alert_feed(ST.read_state(spark, f"{root}/feed", V.alert_feed_rows))
     batch_alerts = E.enrich_alerts(D.decode_alerts(tables.load(spark, sf0001, "alert_messages")), devices)
-    want = V.alert_feed(batch_alerts)
-    assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+    assert_same_rows(got.toPandas(), V.alert_feed(batch_alerts).toPandas())
+
+
+def test_a_repeated_alert_that_ranks_lower_brings_the_next_one_back(spark):
+    """The feed is two alerts long.  A repeat moves one of them back within its millisecond."""
+    columns = "user_id bigint, device_name string, sensor_id string, title string, message string, severity string, value double, ts timestamp, seq bigint"
+
+    def alerts(*rows):
+        texts = [f"(1, 'd', null, 't', '{m}', 'info', 1.0D, timestamp'2026-03-01 00:00:00.{us}', {seq}L)" for m, us, seq in rows]
+        return spark.sql(f"select * from values {', '.join(texts)} as t(user_id, device_name, sensor_id, title, message, severity, value, ts, seq)").to(
+            spark.createDataFrame([], columns).schema
+        )
+
+    first, repeat = alerts(("a", "500900", 1), ("b", "500800", 2), ("c", "500700", 3)), alerts(("a", "500100", 9))
+    kept = V.alert_feed_rows(V.alert_feed_rows(first, 2).unionByName(V.alert_feed_rows(repeat, 2)), 2)
+    for rows in (kept, first.unionByName(repeat)):
+        assert [r.message for r in V.alert_feed(rows, 2).orderBy("rank").collect()] == ["b", "c"]
+
+
+def test_late_readings_lengthen_join_and_open_sessions(spark):
+    """Seconds after midnight, made up so that each batch changes what the ones before gave."""
+    def batch(*seconds):
+        return spark.createDataFrame([(1, s) for s in seconds], "user_id bigint, s bigint").selectExpr("user_id", "timestamp_seconds(s) as ts")
+
+    batches = [batch(3590, 3620, 7200), batch(3605, 3598), batch(3612, 3612, 9000)]
+    state = None
+    for b in batches:
+        new = sessions_so_far(b)
+        state = new if state is None else sessions_so_far(state.unionByName(new))
+    got = SS.join_buckets(state, ["user_id"], FEED_GAP).selectExpr(
+        "unix_seconds(session_start) as a", "unix_seconds(last_ts) as b", "n_readings as n", "unix_seconds(silent_at) as silent"
+    )
+    assert sorted(map(tuple, got.collect())) == [(3590, 3620, 6, 3630), (7200, 7200, 1, 7210), (9000, 9000, 1, 9010)]
+
+
+def test_streams_read_tables_stored_as_folders_and_empty_ones(spark, sf0001, tmp_path):
+    folder, empty = str(tmp_path / "tables"), str(tmp_path / "empty")
+    for name in ("raw_messages", "alert_messages", "devices", "sensors"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        (table if name in ("devices", "sensors") else table.limit(0)).write.parquet(f"{empty}/{name}.parquet")
+    for stream, batch in [
+        (streams.latest_health_stream, telemetry.latest_health), (streams.live_feed_stream, views.live_feed),
+        (streams.feed_silence_stream, streams.feed_silence), (streams.alert_feed_stream, views.alert_feed),
+        (streams.sensor_state_stream, views.sensor_state), (streams.ingest_stream, anomaly.ingest_telemetry),
+    ]:
+        got = stream(spark, folder)
+        assert_same_rows(got.toPandas(), batch(spark, sf0001).select(*got.columns).toPandas())
+        assert stream(spark, empty).count() == 0
 
 
 def _anomaly_run(spark, folder: str, models, landing: str | None = None):
     root = tempfile.mkdtemp(prefix="anomaly-")
     raw = T.stream_landed(spark, landing, max_files_per_trigger=1) if landing else T.stream_table(spark, folder, "raw_messages")
     alerts = T.anomaly_stream(raw, models, tables.load(spark, folder, "devices"))
-    T.run(T.write_new(alerts, f"{root}/alerts", f"{root}/ck/alerts", *T.ALERT_KEYS))
-    T.run(T.write_new(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/ck/quarantine", *T.QUARANTINE_KEYS))
+    T.run(T.write_new(alerts, f"{root}/alerts", f"{root}/ck/alerts", T.ARRIVAL_KEYS, ["arrival_date"]))
+    T.run(T.write_rejects(T.scoring_rejects(raw), f"{root}/quarantine", f"{root}/ck/quarantine"))
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts"), spark.read.parquet(f"{root}/quarantine")
 
 
@@ -177,30 +244,3 @@ def test_anomaly_stream_without_models_gives_no_alerts(spark, sf001):
     got, quarantine = _anomaly_run(spark, sf001, models)
     assert got.count() == 0
     assert quarantine.count() > 0
-
-
-def test_sensor_state_merge_paths_agree(monkeypatch):
-    """The pandas path for large key groups gives what the per-row loop gives, on random
-    frames with repeated arrivals and missing values."""
-    import numpy as np
-    import pandas as pd
-
-    rng = np.random.default_rng(0)
-    for trial in range(100):
-        m = int(rng.integers(1, 1500))
-        val = rng.normal(size=m)
-        val[rng.random(m) < 0.3] = np.nan
-        pdf = pd.DataFrame({
-            "seq": rng.integers(0, 300, m), "pos": rng.integers(0, 3, m),
-            "label": [f"l{i}" for i in range(m)], "value_text": [f"t{i}" for i in range(m)],
-            "value": val, "ts": pd.to_datetime(rng.integers(0, 10**9, m), unit="s"),
-        })
-        start_last = None if trial % 2 else [150, 1, "x", "y", 5]
-        start_hist = {} if trial % 3 else {(int(a), 0): float(a) for a in rng.integers(0, 300, 20)}
-        outs = []
-        for vector_from in (10**9, 0):
-            monkeypatch.setattr(T, "VECTOR_FROM", vector_from)
-            hist = dict(start_hist)
-            last = T._merge_rows(pdf, 12, None if start_last is None else list(start_last), hist)
-            outs.append((last, sorted(hist.items())[-12:]))
-        assert outs[0] == outs[1]
