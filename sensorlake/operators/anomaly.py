@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.ranking import quantiles, value_counts
+from sensorlake.functions.text import alnum_key
 from sensorlake.operators import forest as FR
 
 MAX_VALID = 40.0
@@ -22,6 +24,7 @@ STATUS_OK = "ok"
 STATUS_TOO_FEW = "too_few_rows"
 STATUS_EMPTY_CAP = "empty_after_cap"
 STATUS_EMPTY_IQR = "empty_after_iqr"
+STATUS_FAILED = "failed"
 
 ALERT_TITLE = "Sensor anomaly detected"
 NO_RANGE_TEXT = "the expected range"
@@ -49,16 +52,15 @@ def fit_normal_range(
 ) -> DataFrame:
     """Per key: quartiles of the values at or under ``max_valid`` and the clamped range.
 
-    Exact quartiles use ``percentile`` (linear interpolation, a per-key map of distinct
-    values merged across partitions); ``approx=True`` uses ``percentile_approx`` for fleets
-    whose keys hold too many distinct values.
+    Exact quartiles are linearly interpolated and come from counted values dealt over the cluster, so a
+    key may be of any size; ``approx=True`` takes one pass with ``percentile_approx`` instead.
     """
     if approx:
-        q = F.percentile_approx("value", [0.25, 0.75], accuracy)
+        q = F.percentile_approx("value", [0.25, 0.75], accuracy).alias("quantiles")
+        quart = capped(history, max_valid).groupBy(*keys).agg(q)
     else:
-        q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
-    quart = capped(history, max_valid).groupBy(*keys).agg(q.alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+        quart = quantiles(value_counts(capped(history, max_valid), keys), keys, [0.25, 0.75])
+    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
     lower, upper = _bounds(q1, q3, max_valid, k)
     return quart.select(
         *keys, q1.alias("q1"), q3.alias("q3"), lower.alias("lower_bound"), upper.alias("upper_bound"),
@@ -90,7 +92,7 @@ def standardize(train: DataFrame, keys: list[str]) -> DataFrame:
 
 MODEL_COLUMNS = [
     "status", "n_rows", "n_train", "lower_bound", "upper_bound", "max_valid_reading", "mean", "scale",
-    "score_threshold", "breaks", "scores", "anomaly_lo", "anomaly_hi",
+    "score_threshold", "breaks", "scores", "anomaly_lo", "anomaly_hi", "error",
 ]
 
 
@@ -104,11 +106,13 @@ def train_models(
     sample: int = FR.DEFAULT_SAMPLE,
     contamination: float = FR.DEFAULT_CONTAMINATION,
     seed: int = FR.DEFAULT_SEED,
+    grow: FR.Grow = FR.grow_forest,
 ) -> DataFrame:
     """One model row per key of ``history`` (a ``scan_history`` result) with a status.
 
     ``n_rows`` counts history rows before any filter; keys under ``min_rows`` are not
     fitted.  ``ok`` models carry the range, scaler and forest; other statuses carry nulls.
+    A key whose forest can't be grown is ``failed`` and has the ``error``.
     """
     hist, kc = model_keys(history, keys)
     counts = hist.groupBy(*kc).agg(
@@ -120,7 +124,7 @@ def train_models(
     train = training_set(eligible, ranges, kc)
     stats = scaler(train, kc)
     row_cols = [c for c in ("user_id", "device_name", "sensor_type", "ts") if c in train.columns and c not in kc]
-    forest = FR.fit_forest(train.select(*kc, "value", *row_cols), kc, row_cols, trees, sample, contamination, seed)
+    forest = FR.fit_forest(train.select(*kc, "value", *row_cols), kc, row_cols, trees, sample, contamination, seed, grow)
     models = (
         counts.join(ranges.drop("q1", "q3"), kc, "left")
         .join(stats, kc, "left")
@@ -130,12 +134,13 @@ def train_models(
         F.when(F.col("n_rows") < min_rows, F.lit(STATUS_TOO_FEW))
         .when(F.col("_n_capped") == 0, F.lit(STATUS_EMPTY_CAP))
         .when(F.coalesce(F.col("n_train"), F.lit(0)) == 0, F.lit(STATUS_EMPTY_IQR))
+        .when(F.col("error").isNotNull(), F.lit(STATUS_FAILED))
         .otherwise(F.lit(STATUS_OK))
     )
     ok = status == STATUS_OK
     out = models.withColumn("status", status).select(
         *kc, "status", "n_rows",
-        *[F.when(ok, F.col(c)).alias(c) for c in MODEL_COLUMNS if c not in ("status", "n_rows")],
+        *[F.when(ok, F.col(c)).alias(c) for c in MODEL_COLUMNS if c not in ("status", "n_rows", "error")], "error",
     )
     return out.drop(GLOBAL_KEY) if not keys else out
 
@@ -209,3 +214,42 @@ def model_coverage(models: DataFrame) -> DataFrame:
     return models.groupBy("status").agg(
         F.count(F.lit(1)).alias("n_devices"), F.sum("n_rows").cast("long").alias("n_rows")
     )
+
+
+BACKTEST_COLUMNS = ["day", "device_name", "lower_bound", "upper_bound", "n_points", "n_out_of_range", "n_anomalous"]
+
+
+def backtest_history(points: DataFrame, lookback_days: int) -> DataFrame:
+    """``points`` once for each stored ``day`` whose model learns from them: the ``lookback_days`` after
+    their own date."""
+    days = points.select(F.col("event_date").alias("day")).distinct()
+    date = F.col("event_date")
+    later = F.explode(F.sequence(F.date_add(date, 1), F.date_add(date, lookback_days)))
+    return points.withColumn("day", later).join(days, "day", "left_semi")
+
+
+def judge_days(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Each day's points of each device against the model of that ``day``, by bounds of six decimals."""
+    bounds = {c: F.round(c, 6) for c in ("lower_bound", "upper_bound")}
+    labelled = label_readings(points.withColumnRenamed("event_date", "day"), models.withColumns(bounds), ["day", "device_name"])
+    return labelled.groupBy("day", "device_name", *bounds).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if(F.col("out_of_range")).alias("n_out_of_range"),
+        F.count_if(F.col("label") == -1).alias("n_anomalous"),
+    ).select(*BACKTEST_COLUMNS)
+
+
+def sensor_type_profile(points: DataFrame, cap: float = MAX_VALID) -> DataFrame:
+    """Per normalised sensor type: count, range and exact quartiles of all values, and how many are above
+    the cap that learning a normal range applies."""
+    finite = points.where(~F.isnan("value") & (F.abs("value") < F.lit(float("inf"))))
+    typed = finite.select(alnum_key(F.col("sensor_type")).alias("sensor_type"), "value")
+    n, v = F.col("n"), F.col("value")
+    profile = quantiles(
+        value_counts(typed, ["sensor_type"]), ["sensor_type"], [0.25, 0.5, 0.75], F.sum(n).alias("n_values"), F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"), F.sum(F.when(v > cap, n).otherwise(0)).alias("n_above_cap"),
+    )
+    q = F.col("quantiles")
+    return profile.select(
+        "sensor_type", "n_values", "min_value", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), "max_value", "n_above_cap"
+    )

@@ -14,6 +14,7 @@ from sensorlake.functions.times import utc_date
 from sensorlake.operators import anomaly as A
 from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
+from sensorlake.operators import rollup as RU
 from sensorlake.session import run_dir
 from sensorlake.sources import series as S
 from sensorlake.sources import tables
@@ -56,6 +57,13 @@ def compact_series(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_series(spark, path).select(*S.SERIES_COLUMNS)
 
 
+def rollup_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the series and its hourly summaries, and reads the summaries back."""
+    root = run_dir(spark, "rollup_series")
+    RU.land_points(spark, _t(spark, folder, "series"), f"{root}/series", f"{root}/hours")
+    return RU.read_rollup(spark, f"{root}/hours")
+
+
 def history(spark: SparkSession, folder: str, as_of: str = AS_OF, lookback: str = LOOKBACK) -> DataFrame:
     return S.scan_history(_t(spark, folder, "series"), as_of, lookback)
 
@@ -125,6 +133,23 @@ def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     return A.evaluate_models(history(spark, folder), stored_models(spark, folder), DEVICE_KEYS)
 
 
+LOOKBACK_DAYS = 7
+
+
+def backtest_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the models of every stored day on the week before it, all in one pass, and counts what they
+    would have flagged on that day."""
+    points = S.compact_series(_t(spark, folder, "series")).where(~F.isnan("value"))
+    path = f"{run_dir(spark, 'backtest_models')}/models"
+    save_models(A.train_models(A.backtest_history(points, LOOKBACK_DAYS), ["day", "device_name"]), path)
+    return A.judge_days(points, load_models(spark, path, ["day", "device_name"]))
+
+
+def sensor_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What each type of sensor measures across the fleet, to check the cap of the normal range."""
+    return A.sensor_type_profile(S.compact_series(_t(spark, folder, "series")))
+
+
 # ---------------------------------------------------------------- scoring and alerts
 
 

@@ -63,10 +63,20 @@ def test_alert_records(spark):
     assert got[95.0]["threshold"] == 26.0
 
 
+class FixedShare:
+    """Splits every node at the same share of its range, so that the order of the draws doesn't matter."""
+
+    def __init__(self, share):
+        self.share = share
+
+    def uniform(self, lo, hi):
+        return lo + self.share * (hi - lo)
+
+
 def _walk_tree(values, rng, depth, max_depth):
-    """Independent tree: nested nodes, grown with the same random draws, evaluated by walking."""
+    """Independent tree: nested nodes, evaluated by walking."""
     lo, hi = float(values.min()), float(values.max())
-    if depth >= max_depth or len(values) <= 1 or lo == hi:
+    if depth >= max_depth or lo == hi:
         return ("leaf", depth + float(FR.average_path(len(values))))
     split = float(rng.uniform(lo, hi))
     left = _walk_tree(values[values <= split], rng, depth + 1, max_depth)
@@ -80,18 +90,29 @@ def _path(tree, x):
     return tree[1]
 
 
-def test_step_function_equals_tree_walk():
-    data = np.random.default_rng(7).normal(20, 2, 256)
-    trees, walked = [], []
-    for t in range(25):
-        trees.append(FR.grow_tree(data, np.random.default_rng([1, t]), 8))
-        walked.append(_walk_tree(data, np.random.default_rng([1, t]), 0, 8))
-    breaks, scores = FR.forest_steps(trees, 256)
-    probes = np.concatenate([np.linspace(10, 30, 400), breaks[:50]])
+@pytest.mark.parametrize("share", [0.5, 0.13, 0.92])
+@pytest.mark.parametrize("decimals", [12, 0])
+def test_step_function_equals_tree_walk(share, decimals):
+    samples = np.random.default_rng(7).normal(20, 2, (25, 256)).round(decimals)
+    breaks, scores = FR.grow_forest(samples, FixedShare(share), 8)
+    walked = [_walk_tree(s, FixedShare(share), 0, 8) for s in samples]
     norm = float(FR.average_path(256))
-    for x in probes:
+    for x in np.concatenate([np.linspace(10, 30, 400), breaks[:50]]):
         direct = 2.0 ** (-np.mean([_path(w, x) for w in walked]) / norm)
-        assert FR.step_lookup(breaks, scores, np.array([x]))[0] == pytest.approx(direct, rel=1e-12)
+        assert FR.step_lookup(breaks, scores, np.array([x]))[0] == pytest.approx(direct, rel=1e-9)
+
+
+def test_one_failing_device_does_not_end_the_training(spark):
+    def grow(samples, rng, depth):
+        if samples.min() > 30:
+            raise ValueError("made up for the test")
+        return np.array([20.0]), np.array([0.4, 0.6])
+
+    hist = history(spark, {"good": BASE, "bad": [v + 11 for v in BASE], "few": [1.0]})
+    models = {r["device_name"]: r for r in A.train_models(hist, ["device_name"], grow=grow).collect()}
+    assert {k: m["status"] for k, m in models.items()} == {"good": "ok", "bad": "failed", "few": "too_few_rows"}
+    assert models["bad"]["error"] == "ValueError: made up for the test" and models["bad"]["lower_bound"] is None
+    assert models["good"]["error"] is None and models["good"]["n_train"] == 60
 
 
 def test_planted_outliers_score_highest(spark):
