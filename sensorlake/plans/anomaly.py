@@ -141,7 +141,8 @@ def backtest_models(spark: SparkSession, folder: str) -> DataFrame:
     would have flagged on that day."""
     points = S.compact_series(_t(spark, folder, "series")).where(~F.isnan("value"))
     path = f"{run_dir(spark, 'backtest_models')}/models"
-    save_models(A.train_models(A.backtest_history(points, LOOKBACK_DAYS), ["day", "device_name"]), path)
+    models = A.train_models(A.backtest_history(points, LOOKBACK_DAYS), ["day", "device_name"])
+    save_models(models.drop("breaks", "scores"), path)  # whole forests are only for inspection
     return A.judge_days(points, load_models(spark, path, ["day", "device_name"]))
 
 

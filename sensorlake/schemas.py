@@ -58,6 +58,7 @@ TABLES: dict[str, T.StructType] = {
     "sensors": SENSORS,
     "raw_messages": RAW_MESSAGES,
     "alert_messages": ALERT_MESSAGES,
+    "alert_log": ALERT_MESSAGES,
     "series": SERIES,
     "device_exports": DEVICE_EXPORTS,
     "signup_requests": SIGNUP_REQUESTS,
