@@ -429,11 +429,16 @@ def branch_rejects(raw: DataFrame, known_names: DataFrame, branches: tuple[str,
     ``known_names`` holds the registered ``device_name`` values (one row per name); the scoring
     branch takes unregistered devices too.  ``arrival_date`` is the UTC date of arrival.
     """
+    return rejects_of(read_branches(raw, *branches), known_names, branches)
+
+
+def rejects_of(read: DataFrame, known_names: DataFrame, branches: tuple[str, ...] = tuple(BRANCHES)) -> DataFrame:
+    """:func:`branch_rejects` of messages that :func:`read_branches` has read already."""
     looks = [
         F.when(F.col(b).isNotNull(), F.struct(F.lit(b).alias("branch"), F.col(f"{b}.device_name").alias("device_name"), F.col(f"{b}.reason").alias("reason")))
         for b in branches
     ]
-    seen = read_branches(raw, *branches).select("seq", "ingest_ts", "payload", F.inline(F.array_compact(F.array(*looks)))).where(
+    seen = read.select("seq", "ingest_ts", "payload", F.inline(F.array_compact(F.array(*looks)))).where(
         F.col("reason").isNotNull() | (F.col("branch") != "scoring")
     )
     names = known_names.select(F.col("device_name").alias("_known")).distinct()

@@ -21,9 +21,13 @@ def live_events(raw: DataFrame, by_name: DataFrame, sensor_lists: DataFrame) ->
     ``by_name`` and ``sensor_lists`` are ``device_by_name`` and ``device_sensor_lists`` of the
     registry.  A message that landed twice gives two equal rows.
     """
+    return events_of(D.read_branches(raw, "storage", "health"), by_name, sensor_lists)
+
+
+def events_of(read: DataFrame, by_name: DataFrame, sensor_lists: DataFrame) -> DataFrame:
+    """:func:`live_events` of messages that :func:`decode.read_branches` has read already."""
     is_beat = D.kept("health")
-    read = D.read_branches(raw, "storage", "health").where(D.kept("storage") | is_beat)
-    events = read.select(
+    events = read.where(D.kept("storage") | is_beat).select(
         "seq", "ingest_ts", F.when(is_beat, F.lit("health")).otherwise(F.lit("reading")).alias("kind"),
         *[F.when(is_beat, F.col(f"health.{c}")).otherwise(F.col(f"storage.{c}")).alias(c) for c in ("device_name", "ts")],
         "storage.sensor_type", "storage.value", *[f"health.{c}" for c in HEALTH_FIELDS],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
 from sensorlake.operators import health as H
+from sensorlake.operators import landing as LN
 from sensorlake.operators import latest as L
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
@@ -95,3 +96,9 @@ def latest_health(spark: SparkSession, folder: str) -> DataFrame:
 def latest_health_by_alias(spark: SparkSession, folder: str) -> DataFrame:
     out = L.latest_health_by_alias(scored_heartbeats(spark, folder))
     return out.select("user_id", "alias", "device_id", "seq", "score", "state")
+
+
+def process_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings every table that landed messages feed up to date, and accounts for each day's messages."""
+    tabs = [tables.load(spark, folder, t) for t in ("raw_messages", "devices", "sensors")]
+    return LN.land_messages(*tabs, run_dir(spark, "process_landing"))

@@ -123,18 +123,18 @@ def device_health(spark: SparkSession, folder: str) -> DataFrame:
 def current_ip(spark: SparkSession, folder: str) -> DataFrame:
     raw = _t(spark, folder, "raw_messages")
     devices = _t(spark, folder, "devices")
-    readings = E.attach_device(D.decode_readings(raw, distinct=False), devices).select(
-        "device_id", "ip_address", "ingest_ts", "seq", F.lit("reading").alias("source")
-    )
-    beats = E.attach_device(D.decode_heartbeats(raw, distinct=False), devices).select(
-        "device_id", "ip_address", "ingest_ts", "seq", F.lit("health").alias("source")
+    read = D.read_branches(raw, "storage", "health")
+    is_beat = D.kept("health")
+    sent = read.where(D.kept("storage") | is_beat).select(
+        "ingest_ts", "seq", F.when(is_beat, F.lit("health")).otherwise(F.lit("reading")).alias("source"),
+        *[F.when(is_beat, F.col(f"health.{c}")).otherwise(F.col(f"storage.{c}")).alias(c) for c in ("device_name", "ip_address")],
     )
+    messages = E.attach_device(sent, devices).select("device_id", "ip_address", "ingest_ts", "seq", "source")
     decoded_alerts = D.decode_alerts(_t(spark, folder, "alert_messages"), distinct=False).drop("device_id")
     alerts = E.attach_device(decoded_alerts, devices).select(
         "device_id", "ip_address", "ingest_ts", "seq", F.lit("alert").alias("source")
     )
-    events = readings.unionByName(beats).unionByName(alerts)
-    return V.current_ip(devices, _t(spark, folder, "sensors"), events)
+    return V.current_ip(devices, _t(spark, folder, "sensors"), messages.unionByName(alerts))
 
 
 # ---------------------------------------------------------------- live feed
