@@ -186,16 +186,16 @@ HEARTBEAT_COLUMNS = [
 
 
 def with_heartbeat(routed: DataFrame) -> DataFrame:
-    """Strict heartbeat fields: integers and booleans typed, absent or null give 0 / false."""
-    o = F.col("_lobj")
-    dev, ip, ts, reason_v = o["devicename"], o["ipaddress"], o["timestamp"], o["restartreason"]
-    ints = {
-        "uptime_seconds": o["uptimeseconds"],
-        "wifi_rssi": o["wifirssi"],
-        "free_heap_bytes": o["freeheapbytes"],
-        "min_free_heap_bytes": o["minfreeheapbytes"],
-    }
-    bools = {"mqtt_connected": o["mqttconnected"], "last_sensor_read_ok": o["lastsensorreadok"]}
+    """Strict heartbeat fields: integers and booleans typed, absent or null give 0 / false.
+
+    As in :func:`with_reading`, fields are looked up once per row, and only in heartbeats.
+    """
+    o = F.when(F.col("to_health"), F.col("_lobj"))
+    ints = {c: F.col(f"_f_{c}") for c in ("uptime_seconds", "wifi_rssi", "free_heap_bytes", "min_free_heap_bytes")}
+    bools = {c: F.col(f"_f_{c}") for c in ("mqtt_connected", "last_sensor_read_ok")}
+    fields = ["device_name", "ip_address", "timestamp", "restart_reason", *ints, *bools]
+    picked = _materialise_aliased(routed, *[o[c.replace("_", "")].alias(f"_f_{c}") for c in fields])
+    dev, ip, ts, reason_v = (F.col(f"_f_{c}") for c in fields[:4])
     int_val = {k: F.coalesce(J.integer(J.present(v)), F.lit(0)) for k, v in ints.items()}
     ok = [_str_ok(dev), _str_ok(ip), _str_ok(reason_v), _ts_ok(ts)]
     ok += [J.is_absent_or_null(v) | (J.is_integer(v) & J.integer(v).isNotNull()) for v in ints.values()]
@@ -208,7 +208,7 @@ def with_heartbeat(routed: DataFrame) -> DataFrame:
         .when(is_blank(device_name), F.lit(MISSING_DEVICE))
     )
     return _materialise_aliased(
-        routed,
+        picked,
         device_name.alias("device_name"),
         _event_ts(ts).alias("ts"),
         _opt_text(ip).alias("ip_address"),
@@ -224,7 +224,7 @@ def with_heartbeat(routed: DataFrame) -> DataFrame:
             for k, v in bools.items()
         ],
         reason.alias("reason"),
-    )
+    ).drop(*[f"_f_{c}" for c in fields])
 
 
 def _health_candidates(raw: DataFrame) -> DataFrame:
@@ -408,7 +408,8 @@ def read_branches(raw: DataFrame, *branches: str) -> DataFrame:
         add_fields, route = BRANCHES[name]
         read = add_fields(out)
         fields = F.struct(*[c for c in read.columns if c not in out.columns])
-        out = read.select(*out.columns, F.when(F.col(route) | F.col("_obj").isNull(), fields).alias(name))
+        looks = F.when(F.col(route) | F.col("_obj").isNull(), fields)
+        out = _materialise_aliased(read, looks.alias(name)).select(*out.columns, name)
     return out.drop(*[c for c in parsed if c not in raw.columns])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import alnum_key
+from sensorlake.operators.decode import materialise
 
 
 def device_by_name(devices: DataFrame) -> DataFrame:
@@ -48,24 +49,23 @@ def match_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def match_sensors_with_lists(readings: DataFrame, lists: DataFrame) -> DataFrame:
-    """``match_sensors`` against precomputed ``device_sensor_lists``."""
-    t = alnum_key(F.col("sensor_type"))
-    arr = F.col("_sensors")
-    tier1 = F.get(F.filter(arr, lambda s: s["ntype"] == t), 0)
-    tier2 = F.get(F.filter(arr, lambda s: s["nname"].contains(t) | t.contains(s["nname"])), 0)
-    tier3 = F.get(arr, 0)
-    picked = F.coalesce(tier1, tier2, tier3)
-    tier = (
-        F.when(tier1.isNotNull(), 1).when(tier2.isNotNull(), 2).when(tier3.isNotNull(), 3).otherwise(0)
-    )
-    joined = readings.join(lists, "device_id", "left")
-    return (
-        joined.withColumn("_pick", picked)
-        .withColumn("sensor_id", F.col("_pick")["sensor_id"])
-        .withColumn("sensor_name", F.col("_pick")["name"])
-        .withColumn("match_tier", tier.cast("int"))
-        .drop("_pick", "_sensors")
+    """``match_sensors`` against precomputed ``device_sensor_lists``.
+
+    The normalised type and the three candidates are computed once per reading."""
+    joined = materialise(readings.join(lists, "device_id", "left"), _type=alnum_key(F.col("sensor_type")))
+    t, arr = F.col("_type"), F.col("_sensors")
+    tiers = materialise(
+        joined,
+        _same=F.get(F.filter(arr, lambda s: s["ntype"] == t), 0),
+        _similar=F.get(F.filter(arr, lambda s: s["nname"].contains(t) | t.contains(s["nname"])), 0),
+        _first=F.get(arr, 0),
     )
+    names = ["_same", "_similar", "_first"]
+    picked = F.coalesce(*names)
+    tier = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(i)) for i, c in enumerate(names, 1)], F.lit(0))
+    return tiers.withColumns(
+        {"sensor_id": picked["sensor_id"], "sensor_name": picked["name"], "match_tier": tier.cast("int")}
+    ).drop("_type", "_sensors", *names)
 
 
 def enrich_alerts(alerts: DataFrame, devices: DataFrame) -> DataFrame:
