@@ -47,22 +47,28 @@ def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     ids = ids.astype(np.uint64)
     room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
+    excess = np.zeros(n, np.uint8)  # how many of the widths, narrow ones first, are too small for the id
+    for _, width in PACKINGS:
+        wider = ids >= np.uint64(1 << width)
+        if not wider.any():
+            break
+        excess += wider
     selector = np.zeros(n, np.int8)
-    step = np.ones(n, np.int64)
+    step = np.ones(n, np.uint8)
     for s in range(len(PACKINGS), 0, -1):  # from wide ids to narrow ones: the last that fits packs most
-        count, width = PACKINGS[s - 1]
-        fits = ids < np.uint64(1 << width)
+        count = PACKINGS[s - 1][0]
+        fits = excess < s
         reach = 1  # fits[i] tells whether the next ``reach`` ids are narrow enough
         while reach < count:
             more = min(reach, count - reach)
             fits = fits[: len(fits) - more] & fits[more:]
             reach += more
-        fits = np.flatnonzero(fits)
-        fits = fits[room[fits] >= count]
-        if not len(fits):
+        fits &= room[: len(fits)] >= count
+        if not fits.any():
             break  # then more and narrower ids fit nowhere either
-        selector[fits], step[fits] = s, count
-    starts, i, steps = [], 0, step.tolist()
+        np.putmask(selector[: len(fits)], fits, s)
+        np.putmask(step[: len(fits)], fits, count)
+    starts, i, steps = [], 0, step.tobytes()
     while i < n:
         starts.append(i)
         i += steps[i]
@@ -176,7 +182,7 @@ class WordTokenizer:
         plain = pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "))
         split = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z])([.,])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         self._learn([w for w in words if w not in self.slots])
         slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         lengths = self.length[slots]
