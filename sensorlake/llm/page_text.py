@@ -5,9 +5,12 @@ with the page before or after it in the order of host and path, whichever has mo
 in common; the text lines of both are aligned by their longest common subsequence, and the shared
 lines are deleted.  Copies of a page say nothing about its frame: pages of a host with the same text
 take one place in that order, and another version of the same path is only compared where the host
-has no other page beside it.  Two checks follow from the markup: lines inside an element that can only be frame (``nav``, ``footer``, a ``class`` of
-"ad" and so on) go even where the neighbour has other ones, and lines inside the page's
-``article`` stay even where the neighbour quotes them.
+has no other page beside it.
+
+Markup settles the clear cases.  Lines inside an element that can only be frame (``nav``, ``footer``, a
+``class`` of "ad" and so on) go even where the neighbour has other ones, and lines inside the page's
+``article`` stay even where the neighbour quotes them.  An element whose name only hints at frame, such as
+"share-price" or "related-work", is left to the neighbour wherever it lies: its lines go if both pages have them.
 """
 
 from __future__ import annotations
@@ -21,15 +24,18 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import in_order, map_columns, part_offsets, read_columns, stored
 
+#: Comments and tags as browsers read them: quotes enclose a value only right behind its "=".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\s>"'][^\s>]*)?)*+)(?:>|\Z)
+    |<(?:[!?]|/(?=[^a-zA-Z]))[^>]*(?:>|\Z)""", re.S | re.X
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "title", "svg", "textarea", "select", "iframe", "object"}
 #: Elements that hold the page's frame.
 FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Words of a class, id or role that mark an element as frame.
+#: Words that, as a whole class, id or role, mark an element as frame; in a longer name they only hint at it.
 FRAME_WORDS = {
     "ad", "ads", "adbox", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead",
@@ -37,6 +43,13 @@ FRAME_WORDS = {
     "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
     "widget",
 }
+#: Longer names that are as clear, without the marks between their words.
+FRAME_NAMES = FRAME_WORDS | {
+    "adbanner", "adcontainer", "adslot", "adunit", "adwrapper", "commentform", "commentlist", "commentsection",
+    "cookiebanner", "cookieconsent", "cookienotice", "mainmenu", "mainnav", "newslettersignup", "pagefooter",
+    "pageheader", "relatedarticles", "relatedposts", "sharebuttons", "sitefooter", "siteheader", "sitenav",
+    "socialbuttons", "sociallinks", "socialshare", "sponsoredcontent", "usercomments",
+}
 #: Elements that never hold content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements within a line; any other tag ends the line.
@@ -44,22 +57,25 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Standing of a line: text of the article, left to the neighbour page, or frame.
 MAIN, OPEN, CLOSED = 1, 0, -1
 
 
-def is_frame(name: str, attributes: str) -> bool:
+def marked_standing(name: str, attributes: str) -> int | None:
+    """What an element's own name, class, id or role says of its lines: ``CLOSED`` where it can only be
+    frame, ``OPEN`` where it may be, else nothing."""
     if name in FRAME:
-        return True
+        return CLOSED
     if "=" not in attributes or name in ("html", "body", "main"):
-        return False
+        return None
+    hinted = False
     for _, value in NAMES.findall(attributes):
         for token in value.strip("\"'").split():
+            if re.sub(r"[^a-z]", "", token.lower()) in FRAME_NAMES:
+                return CLOSED
             words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", token)]
-            if name == "article":  # a reader's comment may be one; "has-comments" isn't
-                words = words if len(words) == 1 else []
-            if words and words[0] not in ("has", "no", "with") and not FRAME_WORDS.isdisjoint((words[0], words[-1])):
-                return True
-    return False
+            hinted |= bool(words) and not FRAME_WORDS.isdisjoint((words[0], words[-1]))
+    return OPEN if hinted and name != "article" else None  # an article "has-comments" and is one still
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
@@ -90,7 +106,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             continue
         if name in SILENT and not tag[1]:
             end_line()
-            if tag[0].endswith("/>"):
+            if name == "svg" and tag[0].endswith("/>"):  # elsewhere the slash closes nothing
                 continue
             close = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
@@ -105,14 +121,14 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             elif name not in INLINE:
                 end_line()
             continue
-        marks = is_frame(name, tag[3])
-        if name not in INLINE or marks:
+        marked = marked_standing(name, tag[3])
+        if name not in INLINE or marked is not None:
             end_line()
         if name in VOID:
             continue
-        if marks:
+        if marked is not None:
             stack.append((name, standing))
-            standing = CLOSED
+            standing = min(standing, marked)
         elif name in ("article", "main") and standing == OPEN:
             stack.append((name, standing))
             standing = MAIN
