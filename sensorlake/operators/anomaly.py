@@ -57,9 +57,16 @@ def fit_normal_range(
     """
     if approx:
         q = F.percentile_approx("value", [0.25, 0.75], accuracy).alias("quantiles")
-        quart = capped(history, max_valid).groupBy(*keys).agg(q)
-    else:
-        quart = quantiles(value_counts(capped(history, max_valid), keys), keys, [0.25, 0.75])
+        return _range_of(capped(history, max_valid).groupBy(*keys).agg(q), keys, max_valid, k)
+    return normal_range(value_counts(capped(history, max_valid), keys), keys, max_valid, k)
+
+
+def normal_range(counts: DataFrame, keys: list[str], max_valid: float = MAX_VALID, k: float = IQR_K) -> DataFrame:
+    """``fit_normal_range`` of counted values ``(keys..., value, n)``, all at or under the cap."""
+    return _range_of(quantiles(counts, keys, [0.25, 0.75]), keys, max_valid, k)
+
+
+def _range_of(quart: DataFrame, keys: list[str], max_valid: float, k: float) -> DataFrame:
     q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
     lower, upper = _bounds(q1, q3, max_valid, k)
     return quart.select(

@@ -1,4 +1,4 @@
-"""Fleet reports: uptime, health trends, unregistered senders and repeated alerts.
+"""Fleet reports: uptime, health trends, health behind alerts, unregistered senders and repeated alerts.
 
 Each works on all devices at once.  Days are UTC dates.
 """
@@ -55,6 +55,32 @@ def health_trend(scored: DataFrame) -> DataFrame:
     return daily.withColumn("change", F.col("mean_score") - previous)
 
 
+def explain_alerts(alerts: DataFrame, scored: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each alert of a registered device with the device's last heartbeat measured up to then.
+
+    ``scored`` has the scored heartbeats by ``device_name``.  Alerts and heartbeats meet within a device's
+    day, so a busy device is dealt over many tasks; an alert before the day's first heartbeat takes the
+    last one of the days before.
+    """
+    health = F.struct("ts", F.col("seq").alias("health_seq"), "score", "state", "reasons")
+    beats = scored.select("device_name", "ts", utc_date(F.col("ts")).alias("day"), health.alias("health"))
+    asked = E.attach_device(alerts.select("seq", "device_name", "ts", "severity"), devices).drop("user_id")
+    asked = asked.withColumn("day", utc_date(F.col("ts")))
+    up_to = Window.partitionBy("device_name", "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = asked.unionByName(beats, allowMissingColumns=True).withColumn("of_day", F.max("health").over(up_to)).where("seq is not null")
+    days = asked.select("device_name", "day").distinct().unionByName(
+        beats.groupBy("device_name", "day").agg(F.max("health").alias("health")), allowMissingColumns=True
+    ).groupBy("device_name", "day").agg(F.max("health").alias("health"))
+    before = Window.partitionBy("device_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("device_name", "day", F.max("health").over(before).alias("earlier"))
+    found = same_day.drop("health").join(earlier, ["device_name", "day"], "left").withColumn("health", F.coalesce("of_day", "earlier"))
+    age = (F.unix_micros("ts") - F.unix_micros("health.ts")) / 1e6
+    return found.select(
+        "seq", "device_id", "device_name", "ts", "severity", "health.health_seq", age.alias("age_seconds"),
+        "health.score", "health.state", "health.reasons",
+    )
+
+
 def unregistered_devices(raw: DataFrame, alert_raw: DataFrame, devices: DataFrame) -> DataFrame:
     """Names that send valid messages but aren't registered exactly so, with what they sent.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import utc_date
 from sensorlake.operators import anomaly as A
 from sensorlake.operators import decode as D
+from sensorlake.operators import drift as DR
 from sensorlake.operators import enrich as E
 from sensorlake.operators import rollup as RU
 from sensorlake.session import run_dir
@@ -151,6 +152,19 @@ def sensor_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.sensor_type_profile(S.compact_series(_t(spark, folder, "series")))
 
 
+TRAINED_UNTIL = "2026-03-24T00:00:00Z"
+
+
+def model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each device still measures what it did in the week its model was trained on."""
+    return DR.model_drift(history(spark, folder, TRAINED_UNTIL), history(spark, folder, AS_OF))
+
+
+def sensor_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """What one range per sensor would find that the range of the whole device doesn't."""
+    return DR.sensor_ranges(history(spark, folder), _t(spark, folder, "devices"), _t(spark, folder, "sensors"))
+
+
 # ---------------------------------------------------------------- scoring and alerts
 
 
