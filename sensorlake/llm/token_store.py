@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,7 @@ PACKINGS = [
 COUNTS = np.array([1] + [c for c, _ in PACKINGS], dtype=np.int64)
 BLOCK = 4096
 END_ID = 2
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 STORE_SCHEMA = "doc_id bigint, n_tokens bigint, words binary, escapes binary, block_offsets array<int>, part int, pos bigint"
 
 
@@ -178,9 +179,9 @@ class WordTokenizer:
         """All ids in a row, and how many each text has."""
         if len(self.slots) > WORDS_KEPT:
             self._forget()
-        # words without their case and the stops behind them: fewer forms, and the same tokens
+        # words without their case and the marks behind them: fewer forms, and the same tokens
         plain = pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "))
-        split = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z])([.,])", r"\1 \2"), " ")
+        split = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-zÀ-ÖØ-öø-ÿ])([!#$%&*,.:;?])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         self._learn([w for w in words if w not in self.slots])
@@ -192,6 +193,12 @@ class WordTokenizer:
         return flat, np.diff(ends[last - 1], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept with its words for the worker's next tasks."""
+    return WordTokenizer(definition)
+
+
 def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store") -> DataFrame:
     """Tokenises ``docs(doc_id, text)``, writes the store in document order and returns it.
 
@@ -199,12 +206,9 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, name: str = "token_store"
     occur; a null ``doc_id`` comes first.  Columns other than these two are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a fixed vocabulary, a few MB
-    tokenizer: list[WordTokenizer] = []
 
     def encode(batch: pa.RecordBatch) -> dict:
-        if not tokenizer:
-            tokenizer.append(WordTokenizer(shared.value))
-        flat, lengths = tokenizer[0](batch["text"])
+        flat, lengths = worker_tokenizer(shared.value)(batch["text"])
         ids = np.insert(flat, np.cumsum(lengths), END_ID)
         coded = encode_documents(ids, lengths + 1)
         return {
