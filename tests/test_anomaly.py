@@ -148,3 +148,20 @@ def test_threshold_is_the_percentile_over_all_training_rows(spark, monkeypatch):
     for m in models:
         scores = FR.step_lookup(np.array(m.breaks), np.array(m.scores), values[m.device_name])
         assert m.score_threshold == pytest.approx(np.percentile(scores, 99), rel=1e-12)
+
+
+def test_only_forests_of_large_keys_are_stored(spark, monkeypatch):
+    """A forest takes more space than the rows of a small key, and there can be one per device and day."""
+    stored = []
+    write = FR.write_and_read
+
+    def write_and_read(*args):
+        stored.append(write(*args))
+        return stored[-1]
+
+    monkeypatch.setattr(FR, "write_and_read", write_and_read)
+    rows = [(k, float(i % 97), i) for k, n in (("small", 500), ("large", 3000)) for i in range(n)]
+    train = spark.createDataFrame(rows, "device_name string, value double, ts bigint")
+    models = FR.fit_forest(train, ["device_name"], ["ts"], trees=10, sample=64).collect()
+    assert {m.device_name for m in models if m.score_threshold and m.breaks} == {"small", "large"}
+    assert [r.device_name for s in stored for r in s.collect()] == ["large"]
