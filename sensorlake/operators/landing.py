@@ -20,6 +20,7 @@ from sensorlake.session import run_dir
 from sensorlake.sources.series import append_series
 from sensorlake.sources.sinks import BY_OWNER, append_new, write_quarantine
 from sensorlake.sources.snapshots import write_and_read
+from sensorlake.sources.tables import dealt_messages
 
 HEALTH_SCHEMA = (
     "device_id bigint, user_id bigint, device_name string, seq bigint, ts timestamp, score int, state string, "
@@ -34,14 +35,14 @@ def land_messages(raw: DataFrame, devices: DataFrame, sensors: DataFrame, path:
     as points, were heartbeats in the feed, could be scored by a model, and were lost to all three.
     """
     spark = raw.sparkSession
-    branches = D.read_branches(raw, *D.BRANCHES).dropDuplicates(["seq"])
+    branches = D.read_branches(dealt_messages(raw), *D.BRANCHES)
     read = write_and_read(spark, branches, run_dir(spark, "read_messages"))
     by_name = E.device_by_name(devices)
-    points = read.where(D.kept("storage")).select("seq", "storage.*").join(by_name, "device_name")
-    append_series(points.withColumn("event_date", utc_date(F.col("ts"))), f"{path}/series")
+    points = read.where(D.kept("storage")).select("seq", "storage.*")
+    append_series(E.join_registry(points, by_name, "device_name").withColumn("event_date", utc_date(F.col("ts"))), f"{path}/series")
     feed = LV.events_of(read, by_name, E.device_sensor_lists(sensors)).withColumn("arrival_date", utc_date(F.col("ingest_ts")))
     append_new(feed.drop("ingest_ts"), f"{path}/feed", ["arrival_date", "seq"], ["arrival_date"], BY_OWNER)
-    beats = H.score_health(read.where(D.kept("health")).select("seq", "health.*").join(by_name, "device_name"))
+    beats = H.score_health(E.join_registry(read.where(D.kept("health")).select("seq", "health.*"), by_name, "device_name"))
     newest = L.latest_health(beats).withColumn("day", utc_date(F.col("ts")))
     append_new(newest, f"{path}/health", ["day", "device_id", "seq"], ["day"])
     write_quarantine(D.rejects_of(read, by_name.select("device_name")), f"{path}/quarantine")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import decode as D
 from sensorlake.operators import enrich as E
 from sensorlake.operators import health as H
+from sensorlake.sources.tables import dealt_messages
 
 LIVE_FEED_COLUMNS = [
     "seq", "kind", "user_id", "device_id", "device_name", "ts", "sensor_id", "match_tier", "value", "score", "state",
@@ -32,7 +33,7 @@ def events_of(read: DataFrame, by_name: DataFrame, sensor_lists: DataFrame) -> D
         *[F.when(is_beat, F.col(f"health.{c}")).otherwise(F.col(f"storage.{c}")).alias(c) for c in ("device_name", "ts")],
         "storage.sensor_type", "storage.value", *[f"health.{c}" for c in HEALTH_FIELDS],
     )
-    owned = events.join(by_name, "device_name", "inner")
+    owned = E.join_registry(events, by_name, "device_name")
     both = H.score_health(E.match_sensors_with_lists(owned, sensor_lists))
 
     def only(kind: str, *columns: str) -> list[Column]:
@@ -46,5 +47,5 @@ def events_of(read: DataFrame, by_name: DataFrame, sensor_lists: DataFrame) -> D
 
 def live_feed(raw: DataFrame, devices: DataFrame, sensors: DataFrame) -> DataFrame:
     """The live feed of all landed messages, one row per message."""
-    events = live_events(raw, E.device_by_name(devices), E.device_sensor_lists(sensors))
-    return events.select(*LIVE_FEED_COLUMNS).distinct()
+    events = live_events(dealt_messages(raw), E.device_by_name(devices), E.device_sensor_lists(sensors))
+    return events.select(*LIVE_FEED_COLUMNS)

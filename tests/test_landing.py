@@ -54,3 +54,10 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert text == "2026-03-08T02:30:05.000070Z"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_copies_are_found_by_as_many_tasks_as_there_are_messages_for(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    raw = spark.range(1000).selectExpr("id % 900 as seq", "timestamp_seconds(id % 900) as ingest_ts", "cast(id % 900 as string) as payload")
+    dealt = tables.dealt_messages(raw)
+    assert dealt.count() == 900 and dealt.rdd.getNumPartitions() == 10
