@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.operators import decode as D
 
@@ -149,3 +150,12 @@ def test_whole_row_copies_count_once(spark, repeat):
     for _ in range(repeat - 1):
         copies = copies.unionByName(df)
     assert D.decode_readings(copies).count() == 1
+
+
+def test_what_materialised_columns_share_is_computed_below_the_generator(spark):
+    """A projection evaluates a shared expression once, a generator each time."""
+    text = spark.range(3).select(F.col("id").cast("string").alias("t"))
+    out = D.materialise(text, a=F.reverse("t"), b=F.concat(F.reverse("t"), F.lit("!")))
+    assert [tuple(r) for r in out.orderBy("t").collect()] == [(str(i), str(i), f"{i}!") for i in range(3)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("reverse" in line for line in plan if "Generate" in line)
