@@ -244,3 +244,16 @@ def test_anomaly_stream_without_models_gives_no_alerts(spark, sf001):
     got, quarantine = _anomaly_run(spark, sf001, models)
     assert got.count() == 0
     assert quarantine.count() > 0
+
+
+def test_alerts_and_quarantine_come_from_one_reading_of_the_messages(spark, sf001, tmp_path):
+    from sensorlake.plans.anomaly import stored_models
+
+    models, devices = stored_models(spark, sf001), tables.load(spark, sf001, "devices")
+    columns = [*streams.ANOMALY_COLUMNS, "message_json"]
+    query = T.store_alerts(T.stream_table(spark, sf001, "raw_messages"), models, devices, columns, str(tmp_path), f"{tmp_path}/checkpoint")
+    T.run(query)
+    for name, want in zip(("alerts", "quarantine"), _anomaly_run(spark, sf001, models)):
+        got = spark.read.parquet(f"{tmp_path}/{name}")
+        assert got.count() > 0
+        assert_same_rows(got.toPandas(), want.select(*got.columns).toPandas())
